@@ -1,4 +1,4 @@
-"""Decoding and validation of stream messages.
+"""Checks used when decoding and validating stream messages.
 
 A message's ``data`` is base64 of UTF-8 JSON. Decoding yields the payload text or an error;
 validation yields the key and the ingestion epoch, or a reason the message is rejected:
@@ -10,8 +10,7 @@ validation yields the key and the ingestion epoch, or a reason the message is re
   bad_epoch   ``ingested_epoch`` is present but not a finite JSON number
   bad_key     ``subreddit`` is present but not a non-empty JSON string
 
-Absent fields take the consumer's defaults: the key ``unknown`` and the delivery's arrival time.
-JSON is parsed into a VARIANT, which tells an absent field (SQL null) from a JSON null.
+The staged DataFrame steps live in :mod:`ratewatch.operators.messages`.
 """
 
 from __future__ import annotations
@@ -19,11 +18,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratewatch import defaults
-from ratewatch.functions.timefmt import epoch_seconds
-
+# Standard alphabet, '=' padding, length a multiple of four.
 _BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+# A JSON text whose first token opens an object (JSON white space may precede it).
 _OBJECT_START = r"^[ \t\n\r]*\{"
+# Variant types of JSON numbers.
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 BAD_BASE64 = "bad_base64"
@@ -39,60 +38,20 @@ def base64_ok(data: Column) -> Column:
     return F.coalesce(data.rlike(_BASE64), F.lit(False))
 
 
-def decoded_text(data: Column) -> Column:
-    """The decoded bytes as a string (possibly invalid UTF-8), null when not base64."""
-    return F.when(base64_ok(data), F.unbase64(data).cast("string"))
-
-
-def decode_error(data: Column) -> Column:
-    text = decoded_text(data)
-    return F.when(~base64_ok(data), F.lit(BAD_BASE64)).when(~F.is_valid_utf8(text), F.lit(BAD_UTF8))
-
-
-def payload(data: Column) -> Column:
-    """Decoded JSON text, or null when the data cannot be decoded."""
-    text = decoded_text(data)
-    return F.when(F.coalesce(F.is_valid_utf8(text), F.lit(False)), text)
+def is_json_object(payload_text: Column) -> Column:
+    """For text that parsed as JSON: whether it is an object."""
+    return F.coalesce(payload_text.rlike(_OBJECT_START), F.lit(False))
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
-
-
-def validation(payload_text: Column, error: Column, arrived_at: Column) -> dict[str, Column]:
-    """Columns ``reason``, ``subreddit`` and ``epoch`` of a decoded message.
-
-    ``payload_text`` and ``error`` come from :func:`payload` and :func:`decode_error`.
-    """
-    v = F.try_parse_json(payload_text)
-    is_object = F.coalesce(payload_text.rlike(_OBJECT_START), F.lit(False))
-    epoch_v = _field(v, "ingested_epoch")
-    epoch_type = F.schema_of_variant(epoch_v)
-    epoch_num = F.try_variant_get(v, "$.ingested_epoch", "double")
-    epoch_ok = epoch_v.isNull() | (
-        F.coalesce(epoch_type.rlike(_NUMBER_TYPES), F.lit(False))
-        & epoch_num.isNotNull()
-        & ~F.isnan(epoch_num)
-        & (F.abs(epoch_num) < F.lit(float("inf")))
-    )
-    key_v = _field(v, "subreddit")
-    key_str = F.try_variant_get(v, "$.subreddit", "string")
-    key_ok = key_v.isNull() | (
-        (F.schema_of_variant(key_v) == F.lit("STRING")) & (F.coalesce(F.length(key_str), F.lit(0)) > 0)
-    )
-    reason = (
-        F.when(error.isNotNull(), error)
-        .when(v.isNull(), F.lit(BAD_JSON))
-        .when(~is_object, F.lit(NOT_OBJECT))
-        .when(~epoch_ok, F.lit(BAD_EPOCH))
-        .when(~key_ok, F.lit(BAD_KEY))
+def is_finite_number(field: Column, as_double: Column) -> Column:
+    """A variant field holding a finite JSON number (booleans and text are not numbers)."""
+    return (
+        F.coalesce(F.schema_of_variant(field).rlike(_NUMBER_TYPES), F.lit(False))
+        & as_double.isNotNull()
+        & ~F.isnan(as_double)
+        & (F.abs(as_double) < F.lit(float("inf")))
     )
-    accepted = reason.isNull()
-    subreddit = F.when(accepted, F.coalesce(key_str, F.lit(defaults.UNKNOWN)))
-    epoch = F.when(accepted, F.coalesce(epoch_num, epoch_seconds(arrived_at)))
-    return {"reason": reason, "subreddit": subreddit, "epoch": epoch}
 
 
-def is_accepted(data: Column, arrived_at: Column) -> Column:
-    """True when a message would be counted (for use inside array lambdas)."""
-    return validation(payload(data), decode_error(data), arrived_at)["reason"].isNull()
+def is_nonempty_string(field: Column, as_string: Column) -> Column:
+    return (F.schema_of_variant(field) == F.lit("STRING")) & (F.coalesce(F.length(as_string), F.lit(0)) > 0)

@@ -11,13 +11,18 @@ from ratewatch.functions.timefmt import epoch_seconds, epoch_seconds_floor
 from ratewatch.functions.windows import window_floor
 
 
-def flatten_deliveries(deliveries: DataFrame) -> DataFrame:
+FENCE = "_fence"
+
+
+def flatten_deliveries(deliveries: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per element of ``records`` per delivery row, with its 1-based position.
 
-    A batch recorded twice yields its messages twice; nothing is decoded here."""
+    A batch recorded twice yields its messages twice; nothing is decoded here. With
+    ``keep_empty`` a delivery without messages yields one row with null position."""
+    explode = F.posexplode_outer if keep_empty else F.posexplode
     return deliveries.select(
         "delivery_id", "shard_id", "arrived_at",
-        F.posexplode("records").alias("pos", "rec"),
+        explode("records").alias("pos", "rec"),
     ).select(
         "delivery_id", "shard_id", "arrived_at",
         (F.col("pos") + 1).cast("bigint").alias("position"),
@@ -47,16 +52,9 @@ def validate_messages(decoded: DataFrame) -> DataFrame:
     epoch_num = F.try_variant_get("_v", "$.ingested_epoch", "double")
     key_str = F.try_variant_get("_v", "$.subreddit", "string")
     parsed = parsed.withColumn("_en", epoch_num).withColumn("_ks", key_str)
-    epoch_ok = F.col("_ev").isNull() | (
-        F.coalesce(F.schema_of_variant("_ev").rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"), F.lit(False))
-        & F.col("_en").isNotNull()
-        & ~F.isnan("_en")
-        & (F.abs("_en") < F.lit(float("inf")))
-    )
-    key_ok = F.col("_kv").isNull() | (
-        (F.schema_of_variant("_kv") == F.lit("STRING")) & (F.coalesce(F.length("_ks"), F.lit(0)) > 0)
-    )
-    is_object = F.coalesce(F.col("payload").rlike(r"^[ \t\n\r]*\{"), F.lit(False))
+    epoch_ok = F.col("_ev").isNull() | M.is_finite_number(F.col("_ev"), F.col("_en"))
+    key_ok = F.col("_kv").isNull() | M.is_nonempty_string(F.col("_kv"), F.col("_ks"))
+    is_object = M.is_json_object(F.col("payload"))
     reason = (
         F.when(F.col("error").isNotNull(), F.col("error"))
         .when(F.col("_v").isNull(), F.lit(M.BAD_JSON))
@@ -69,17 +67,31 @@ def validate_messages(decoded: DataFrame) -> DataFrame:
     out = out.withColumn("subreddit", F.when(accepted, F.coalesce("_ks", F.lit(defaults.UNKNOWN)))).withColumn(
         "epoch", F.when(accepted, F.coalesce("_en", epoch_seconds(F.col("arrived_at"))))
     )
-    return out.drop("_v", "_ev", "_kv", "_en", "_ks")
+    # The staged columns above are each computed once. A filter on ``reason`` would otherwise
+    # be pushed below these projections with every column replaced by its definition, which
+    # repeats the decoding and JSON parsing dozens of times per message. The partition id is
+    # non-deterministic, so filters that reference it stop at this projection.
+    return out.drop("_v", "_ev", "_kv", "_en", "_ks").withColumn(FENCE, F.spark_partition_id())
+
+
+def accepted_only(checked: DataFrame) -> DataFrame:
+    """Accepted rows of :func:`validate_messages` output."""
+    return checked.where(F.col("reason").isNull() & (F.col(FENCE) >= 0)).drop(FENCE)
+
+
+def rejected_only(checked: DataFrame) -> DataFrame:
+    """Rejected rows of :func:`validate_messages` output."""
+    return checked.where(F.col("reason").isNotNull() & (F.col(FENCE) >= 0)).drop(FENCE)
 
 
-def checked_messages(deliveries: DataFrame) -> DataFrame:
+def checked_messages(deliveries: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Flatten, decode and validate: every message with its ``reason`` (null if accepted)."""
-    return validate_messages(decode_messages(flatten_deliveries(deliveries)))
+    return validate_messages(decode_messages(flatten_deliveries(deliveries, keep_empty)))
 
 
 def valid_messages(deliveries: DataFrame) -> DataFrame:
     """Accepted messages with their key and epoch, before any window is assigned."""
-    return checked_messages(deliveries).where(F.col("reason").isNull()).select(
+    return accepted_only(checked_messages(deliveries)).select(
         "delivery_id", "shard_id", "arrived_at", "position", "sequence_number", "subreddit", "epoch",
     )
 
@@ -88,7 +100,7 @@ def accepted_messages(deliveries: DataFrame, window_s=defaults.WINDOW_S) -> Data
     """Accepted messages with ``subreddit``, ``epoch``, ``window_start`` and arrival columns.
 
     Messages whose window start does not fit a 64-bit integer are left out."""
-    checked = checked_messages(deliveries).where(F.col("reason").isNull())
+    checked = accepted_only(checked_messages(deliveries))
     return (
         checked.select(
             "delivery_id", "shard_id", "arrived_at", "position", "sequence_number", "subreddit", "epoch",

@@ -9,6 +9,7 @@ from ratewatch import defaults
 from ratewatch.operators import audits as A
 from ratewatch.operators import counters as C
 from ratewatch.operators import messages as M
+from ratewatch.functions.windows import window_floor as floor_col
 from ratewatch.plans.common import configure, deliveries, report_instant, unique_deliveries
 from ratewatch.session import new_workspace
 from ratewatch.sources.tables import read_table_stream
@@ -62,9 +63,7 @@ def count_live_windows_exactly_once(spark: SparkSession, data_dir: str, window_s
     ws = new_workspace(spark, "unique-messages")
     run_until_done(S.dedupe_messages(_stream(spark, data_dir), f"{ws}/messages", f"{ws}/checkpoint"))
     unique = S.read_unique_messages(spark, f"{ws}/messages")
-    accepted = M.validate_messages(M.decode_messages(unique)).where(F.col("reason").isNull())
-    from ratewatch.functions.windows import window_floor as floor_col
-
+    accepted = M.accepted_only(M.validate_messages(M.decode_messages(unique)))
     accepted = accepted.withColumn("window_start", floor_col(F.col("epoch"), window_s)).where(
         F.col("window_start").isNotNull()
     )
