@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ratewatch.functions.text import strip_unicode
 
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INTEGER = r"^[+-]?[0-9]{1,18}$"
+_INTEGER = r"^[+-]?[0-9]{1,19}$"
 # Spellings of infinity that a float parser accepts (compared lower-cased).
 _INFINITY_WORDS = ["inf", "+inf", "-inf", "infinity", "+infinity", "-infinity"]
 _TWO_63 = 9223372036854775808.0

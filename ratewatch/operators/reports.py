@@ -10,12 +10,14 @@ from ratewatch.functions.scoring import trend_level
 from ratewatch.functions.timefmt import utc_label
 from ratewatch.operators.ordinal import with_ordinal
 
-BY_RATIO = [F.desc("ratio"), F.asc("subreddit")]
+def by_ratio() -> list[Column]:
+    """Ratio descending, then key ascending (UTF-8 byte order)."""
+    return [F.desc("ratio"), F.asc("subreddit")]
 
 
 def rank_by_ratio(results: DataFrame) -> DataFrame:
     """All results with ``rank`` 1..n by ratio descending, ties by key ascending."""
-    ranked = with_ordinal(results, BY_RATIO, "rank")
+    ranked = with_ordinal(results, by_ratio(), "rank")
     return ranked.select(F.col("rank").cast("int").alias("rank"), "subreddit", "ratio", "status")
 
 
@@ -25,7 +27,7 @@ def trending_filter(results: DataFrame) -> DataFrame:
 
 def trending_table(results: DataFrame) -> DataFrame:
     """Trending keys ranked by ratio, without the raw count and the status."""
-    ranked = with_ordinal(trending_filter(results), BY_RATIO, "rank")
+    ranked = with_ordinal(trending_filter(results), by_ratio(), "rank")
     return ranked.select(
         F.col("rank").cast("int").alias("rank"), "subreddit", "current_per_hour", "baseline_per_hour", "ratio"
     )
@@ -33,10 +35,10 @@ def trending_table(results: DataFrame) -> DataFrame:
 
 def top_ratios(results: DataFrame, k: int = defaults.TOP_RATIOS) -> DataFrame:
     """The ``k`` highest ratios, whatever their status."""
-    top = results.orderBy(*BY_RATIO).limit(int(k))
+    top = results.orderBy(*by_ratio()).limit(int(k))
     # At most k rows reach this window.
     return top.select(
-        F.row_number().over(Window.orderBy(*BY_RATIO)).alias("rank"),
+        F.row_number().over(Window.orderBy(*by_ratio())).alias("rank"),
         "subreddit", "ratio", "status", "current_per_hour", "baseline_per_hour",
     )
 
