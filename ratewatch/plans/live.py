@@ -110,10 +110,13 @@ def stream_late_data(spark: SparkSession, data_dir: str, window_s: int = default
     return A.late_messages(M.accepted_messages(unique_deliveries(spark, data_dir), window_s), window_s)
 
 
-def stream_error_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages the counting job cannot use, with the reason, set aside by a stream."""
+def stream_error_isolation(spark: SparkSession, data_dir: str, lateness: str = "1 hour") -> DataFrame:
+    """Messages the counting job cannot use, with the reason, set aside by a stream.
+
+    Copies of a delivery share its arrival time, so repeated rows are dropped within a
+    watermark on ``arrived_at``, which keeps the de-duplication state bounded."""
     ws = new_workspace(spark, "rejected")
-    stream = _stream(spark, data_dir).dropDuplicates(["delivery_id"])
+    stream = _stream(spark, data_dir).withWatermark("arrived_at", lateness).dropDuplicatesWithinWatermark(["delivery_id"])
     run_until_done(S.rejected_messages(stream, f"{ws}/rejected", f"{ws}/checkpoint"))
     return spark.read.schema("delivery_id bigint, position bigint, reason string, data string").parquet(f"{ws}/rejected")
 

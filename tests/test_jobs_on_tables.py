@@ -241,3 +241,19 @@ def test_csv_sink_round_trip(spark, sf01, tables):
         b = back[r["seq"]]
         for k, v in r.items():
             assert b[k] == (None if v == "" else v), (r["seq"], k)
+
+
+def test_parse_profile_examples(spark, sf01, tables):
+    prof = profiles.numeric_parse_profile(spark, sf01).toPandas()
+    outcome = {}
+    for r in tables["comments"]:
+        for col in ("created_utc", "score"):
+            raw = r[col]
+            v, inf = ref.lenient(raw)
+            kind = "missing" if raw in (None, "") else "infinite" if inf else "number" if v is not None else "unreadable"
+            outcome.setdefault((col, kind), set()).add(raw)
+    assert set(zip(prof.column, prof.outcome)) == set(outcome)
+    for r in prof.itertuples():
+        ex = list(r.examples)
+        assert 1 <= len(ex) <= 3 and len(set(ex)) == len(ex) or (r.outcome == "missing" and len(ex) <= 1)
+        assert all(e in outcome[(r.column, r.outcome)] for e in ex)

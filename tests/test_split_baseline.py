@@ -90,3 +90,16 @@ def test_min_support_is_inclusive(spark):
     rows = [(i, "big", "1") for i in range(5)] + [(10 + i, "small", "1") for i in range(4)]
     kept = B.min_support_filter(B.hourly_baseline(B.history_project(comments(spark, rows))), 5).collect()
     assert [r.subreddit for r in kept] == ["big"]
+
+
+@pytest.mark.parametrize("buckets,final_rows", [(4, 10), (2, 1), (4096, 100_000)])
+def test_selection_passes_agree_with_sorting(spark, buckets, final_rows):
+    rnd = random.Random(buckets)
+    # clustered values: a third of all rows sit in a narrow range, the rest spread far apart
+    spread = {rnd.randrange(-(2**62), 2**62) for _ in range(600)}
+    values = sorted(set(rnd.sample(range(10**6, 10**6 + 400), 300)) | spread | {2**63 - 1, -(2**63)})
+    df = spark.createDataFrame([(v,) for v in values], "v bigint").repartition(5)
+    ordered = sorted(values)
+    for n in (1, 2, 300, 450, len(values)):
+        assert nth_value(df, "v", n, buckets=buckets, final_rows=final_rows) == ordered[n - 1]
+    assert nth_value(df, "v", len(values) + 1, buckets=buckets, final_rows=final_rows) is None
