@@ -443,7 +443,84 @@ SELECT run_id, subreddit, current_5min, current_per_hour, baseline_per_hour,
 FROM scored
 """
 
+_WINDOW_SCORES = f"""
+counters AS (
+  SELECT subreddit, window_start, count(*)::BIGINT AS comment_count FROM accepted GROUP BY subreddit, window_start
+),
+window_scores AS (
+  SELECT c.subreddit, c.window_start, c.comment_count AS current_5min,
+         c.comment_count * (3600.0::DOUBLE / 300.0::DOUBLE) AS current_per_hour,
+         b.avg_comments_per_hour AS baseline_per_hour,
+         CASE WHEN b.avg_comments_per_hour > 0 THEN c.comment_count * (3600.0::DOUBLE / 300.0::DOUBLE) / b.avg_comments_per_hour
+              ELSE 0.0::DOUBLE END AS ratio
+  FROM counters c JOIN baseline b ON b.subreddit = c.subreddit
+  WHERE b.total_comments >= 1000
+)"""
+
+STREAM_TREND_REPORT_SQL = f"""
+WITH {_HISTORY_SLICE}, {_MESSAGES.strip()}, {_WINDOW_SCORES.strip()}
+SELECT subreddit, window_start, current_5min, current_per_hour, baseline_per_hour, ratio,
+       CASE WHEN ratio >= 2.0 THEN 'TRENDING' ELSE 'NORMAL' END AS status
+FROM window_scores
+"""
+
+TRENDING_STREAKS_SQL = f"""
+WITH {_HISTORY_SLICE}, {_MESSAGES.strip()}, {_WINDOW_SCORES.strip()},
+islands AS (
+  SELECT subreddit, window_start, ratio,
+         window_start // 300 - row_number() OVER (PARTITION BY subreddit ORDER BY window_start) AS island
+  FROM window_scores WHERE ratio >= 2.0
+)
+SELECT subreddit, min(window_start) AS first_window, max(window_start) AS last_window, count(*)::BIGINT AS windows,
+       max(ratio) AS peak_ratio
+FROM islands GROUP BY subreddit, island
+"""
+
+KEY_VARIANT_AUDIT_SQL = f"""
+WITH {_MESSAGES},
+keyed AS (
+  SELECT subreddit, 'history' AS source FROM comment_log WHERE subreddit IS NOT NULL
+  UNION ALL
+  SELECT subreddit, 'live' AS source FROM messages WHERE reason IS NULL
+),
+per_source AS (
+  SELECT subreddit AS variant, source, count(*)::BIGINT AS occurrences, lower({_strip('subreddit')}) AS folded
+  FROM keyed GROUP BY subreddit, source
+),
+grouped AS (SELECT folded FROM per_source WHERE folded <> '' GROUP BY folded HAVING count(DISTINCT variant) >= 2)
+SELECT p.folded, p.variant, p.source, p.occurrences FROM per_source p JOIN grouped g ON p.folded = g.folded
+"""
+
+STREAM_COUNTER_UPSERT_SQL = f"""
+WITH {_MESSAGES},
+copies AS (SELECT delivery_id, count(*) AS copies FROM delivery_log GROUP BY delivery_id),
+per_delivery AS (
+  SELECT a.delivery_id, a.arrived_at, a.subreddit, a.window_start, count(*) // c.copies AS added, c.copies
+  FROM accepted a JOIN copies c ON a.delivery_id = c.delivery_id
+  GROUP BY a.delivery_id, a.arrived_at, a.subreddit, a.window_start, c.copies
+),
+applied AS (SELECT *, unnest(range(1, copies + 1))::INTEGER AS copy FROM per_delivery)
+SELECT delivery_id, copy, subreddit, window_start,
+       sum(added) OVER (PARTITION BY subreddit, window_start ORDER BY arrived_at, delivery_id, copy
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS comment_count,
+       CAST(floor(epoch_us(arrived_at) / 1000000.0::DOUBLE) AS BIGINT) + 3600 AS expiry_time
+FROM applied
+"""
+
+APPROX_WINDOW_HEAVY_HITTERS_SQL = f"""
+WITH {_MESSAGES},
+c AS (SELECT window_start, subreddit, count(*)::BIGINT AS est_count FROM accepted GROUP BY window_start, subreddit),
+t AS (SELECT window_start, sum(est_count) AS total FROM c GROUP BY window_start)
+SELECT c.window_start, c.subreddit, c.est_count FROM c JOIN t ON c.window_start = t.window_start
+WHERE c.est_count::DOUBLE >= 0.05::DOUBLE * t.total::DOUBLE
+"""
+
 BY_QUERY = {
+    "stream_trend_report": STREAM_TREND_REPORT_SQL,
+    "trending_streaks": TRENDING_STREAKS_SQL,
+    "key_variant_audit": KEY_VARIANT_AUDIT_SQL,
+    "stream_counter_upsert": STREAM_COUNTER_UPSERT_SQL,
+    "approx_window_heavy_hitters": APPROX_WINDOW_HEAVY_HITTERS_SQL,
     "history_project": HISTORY_PROJECT_SQL,
     "lenient_int": LENIENT_INT_SQL,
     "text_defaults": TEXT_DEFAULTS_SQL,

@@ -98,8 +98,8 @@ def merge_trend_snapshot(spark: SparkSession, data_dir: str, now=None, min_total
     path = out or f"{ws}/snapshot"
     stores.write_snapshot(R.snapshot_document(supported, live, results, at, threshold), path)
     snapshot = stores.read_snapshot(spark, path)
-    summary = R.trend_summary(supported, live, results).first()
-    log.info("snapshot: normal=%d trending=%d", summary.normal_count, summary.trending_count)
+    counts = snapshot.select("trending_count", F.size("results").alias("n")).first()
+    log.info("snapshot: normal=%d trending=%d", counts.n - counts.trending_count, counts.trending_count)
     return snapshot
 
 
