@@ -38,6 +38,23 @@ def trend_report(spark: SparkSession, data_dir: str, now=None, min_total: int =
     return T.trend_report(base, live, min_total, threshold, window_s)
 
 
+def trend_report_from_store(spark: SparkSession, data_dir: str, min_total: int = defaults.MIN_TOTAL,
+                            threshold: float = defaults.THRESHOLD, window_s: int = defaults.WINDOW_S,
+                            ttl_s: int = defaults.TTL_S) -> DataFrame:
+    """The trend report as a serving job takes it: the counting stream keeps the counter table
+    up to date, and the report reads the current window's counters from that table (pruned to
+    the window), drops expired ones and scores them against the stored baseline. ``now`` is
+    the latest arrival the stream has applied."""
+    ws = new_workspace(spark, "store-report")
+    base = stored_baseline(spark, data_dir, ws)
+    stream = read_table_stream(spark, data_dir, "delivery_log")
+    run_until_done(S.count_windows(stream, f"{ws}/counters", f"{ws}/checkpoint", window_s, ttl_s))
+    at = report_instant(deliveries(spark, data_dir))
+    current = C.current_window_start(at, window_s)
+    live = C.unexpired(S.read_counters(spark, f"{ws}/counters", current), at)
+    return T.trend_report(base, live, min_total, threshold, window_s)
+
+
 def baseline_live_join(spark: SparkSession, data_dir: str, now=None, min_total: int = defaults.MIN_TOTAL,
                        window_s: int = defaults.WINDOW_S) -> DataFrame:
     base, live, _ = _inputs(spark, data_dir, now, window_s, defaults.TTL_S)

@@ -16,12 +16,17 @@ class VersionedSink:
     ``transform(batch_df, batch_id)`` may reshape the batch first (for example join it with a
     static table)."""
 
-    def __init__(self, path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
+    def __init__(self, path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None,
+                 sort_by: list[str] | None = None):
         self.path = path.rstrip("/")
         self.transform = transform
+        self.sort_by = sort_by or []
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         out = batch_df if self.transform is None else self.transform(batch_df, batch_id)
+        if self.sort_by:
+            # sorted files carry tight min/max statistics, so readers of one window skip the rest
+            out = out.sortWithinPartitions(*self.sort_by)
         out.write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
 
 

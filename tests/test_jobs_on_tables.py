@@ -257,3 +257,10 @@ def test_parse_profile_examples(spark, sf01, tables):
         ex = list(r.examples)
         assert 1 <= len(ex) <= 3 and len(set(ex)) == len(ex) or (r.outcome == "missing" and len(ex) <= 1)
         assert all(e in outcome[(r.column, r.outcome)] for e in ex)
+
+
+def test_report_from_store_equals_report(spark, data_root):
+    sf1 = os.path.join(data_root, "sf0.1")
+    got = serving.trend_report_from_store(spark, sf1).toPandas()
+    exp = serving.trend_report(spark, sf1).toPandas()
+    ref.same(got, exp, ["subreddit"])
