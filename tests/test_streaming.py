@@ -137,3 +137,23 @@ def test_rejected_and_metrics_streams(spark, scratch):
     run_until_done(S.delivery_batch_metrics(_stream(spark, src), f"{scratch}/m", f"{scratch}/ck2"))
     m = {r.delivery_id: (r.copies, r.messages, r.processed, r.comments_counted) for r in S.read_batch_metrics(spark, f"{scratch}/m").collect()}
     assert m == {1: (2, 2, 1, 1), 2: (1, 1, 1, 1)}
+
+
+def test_window_scores_stream_equals_batch(spark, scratch):
+    from ratewatch.operators.trends import score_windows
+
+    src, table, ck = f"{scratch}/src", f"{scratch}/scores", f"{scratch}/ck"
+    os.makedirs(src)
+    base = spark.createDataFrame([("a", 2000, 0, 0, 0.0, 6.0), ("b", 2000, 0, 0, 0.0, None), ("c", 10, 0, 0, 0.0, 1.0)],
+                                 schemas.BASELINE)
+    for i, rows in enumerate(BATCHES[:2]):
+        write_batch(src, f"part-{i}.parquet", rows, 1_000_000 + i)
+    run_until_done(S.score_stream(_stream(spark, src), base, table, ck))
+    for i, rows in enumerate(BATCHES[2:], start=2):
+        write_batch(src, f"part-{i}.parquet", rows, 1_000_000 + i)
+    run_until_done(S.score_stream(_stream(spark, src), base, table, ck))
+    got = sorted(tuple(r) for r in S.read_scored(spark, table).collect())
+    d = spark.read.schema(schemas.DELIVERY_LOG).parquet(src)
+    exp = sorted(tuple(r) for r in score_windows(C.window_counters(M.accepted_messages(d)), base).collect())
+    assert got == exp
+    assert {(r[0], r[1], r[6]) for r in got} == {("a", 600, "TRENDING"), ("a", 900, "TRENDING"), ("b", 19800, "NORMAL")}
