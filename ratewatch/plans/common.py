@@ -27,9 +27,11 @@ def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "delivery_log")
 
 
-def unique_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per delivery id (rows equal in delivery_id are copies of one batch)."""
-    return deliveries(spark, data_dir).dropDuplicates(["delivery_id"])
+def one_per_message(messages: DataFrame) -> DataFrame:
+    """One row per (delivery_id, position): rows equal in delivery_id are copies of one batch,
+    so their messages are identical. Applied to narrow per-message results, the shuffle moves
+    those columns only, never the delivered record arrays."""
+    return messages.dropDuplicates(["delivery_id", "position"])
 
 
 def history_rows(spark: SparkSession, data_dir: str, ratio: float = defaults.SPLIT_RATIO) -> DataFrame:

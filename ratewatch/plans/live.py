@@ -10,7 +10,7 @@ from ratewatch.operators import audits as A
 from ratewatch.operators import counters as C
 from ratewatch.operators import messages as M
 from ratewatch.functions.windows import window_floor as floor_col
-from ratewatch.plans.common import configure, deliveries, report_instant, unique_deliveries
+from ratewatch.plans.common import configure, deliveries, log, one_per_message, report_instant
 from ratewatch.session import new_workspace
 from ratewatch.sources.tables import read_table_stream
 from ratewatch.streaming import counting as S
@@ -31,21 +31,21 @@ def message_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base64 data decoded to JSON text, or the reason it cannot be decoded."""
-    decoded = M.decode_messages(M.flatten_deliveries(unique_deliveries(spark, data_dir)))
-    return decoded.select("delivery_id", "position", "payload", "error")
+    decoded = M.decode_messages(M.flatten_deliveries(deliveries(spark, data_dir)))
+    return one_per_message(decoded.select("delivery_id", "position", "payload", "error"))
 
 
 def payload_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key and ingestion epoch of every message (consumer defaults for absent fields) or the
     reason it is rejected."""
-    checked = M.checked_messages(unique_deliveries(spark, data_dir))
-    return checked.select("delivery_id", "position", "subreddit", "epoch", "reason")
+    checked = M.checked_messages(deliveries(spark, data_dir))
+    return one_per_message(checked.select("delivery_id", "position", "subreddit", "epoch", "reason"))
 
 
 def window_floor(spark: SparkSession, data_dir: str, window_s: int = defaults.WINDOW_S) -> DataFrame:
     """The tumbling window of every accepted message."""
-    acc = M.accepted_messages(unique_deliveries(spark, data_dir), window_s)
-    return acc.select("delivery_id", "position", "subreddit", "window_start")
+    acc = M.accepted_messages(deliveries(spark, data_dir), window_s)
+    return one_per_message(acc.select("delivery_id", "position", "subreddit", "window_start"))
 
 
 def count_live_windows(spark: SparkSession, data_dir: str, window_s: int = defaults.WINDOW_S,
@@ -54,6 +54,11 @@ def count_live_windows(spark: SparkSession, data_dir: str, window_s: int = defau
     ws = new_workspace(spark, "counters")
     q = S.count_windows(_stream(spark, data_dir), f"{ws}/counters", f"{ws}/checkpoint", window_s, ttl_s)
     run_until_done(q)
+    for progress in q.recentProgress:
+        metrics = progress.get("observedMetrics", {}).get(S.BATCH_METRICS)
+        if metrics:
+            log.info("batch %s: processed=%s comments_counted=%s rejected=%s", progress["batchId"],
+                     metrics["processed"], metrics["comments_counted"], metrics["rejected"])
     return S.read_counters(spark, f"{ws}/counters")
 
 
@@ -107,7 +112,7 @@ def current_window_counts(spark: SparkSession, data_dir: str, now=None, window_s
 
 def stream_late_data(spark: SparkSession, data_dir: str, window_s: int = defaults.WINDOW_S) -> DataFrame:
     """Accepted messages that arrived after their own window had closed."""
-    return A.late_messages(M.accepted_messages(unique_deliveries(spark, data_dir), window_s), window_s)
+    return one_per_message(A.late_messages(M.accepted_messages(deliveries(spark, data_dir), window_s), window_s))
 
 
 def stream_error_isolation(spark: SparkSession, data_dir: str, lateness: str = "1 hour") -> DataFrame:

@@ -10,7 +10,7 @@ from ratewatch.operators import audits as A
 from ratewatch.operators import baseline as B
 from ratewatch.operators import messages as M
 from ratewatch.operators import sketches as K
-from ratewatch.plans.common import comments, deliveries, history_baseline, unique_deliveries
+from ratewatch.plans.common import comments, deliveries, history_baseline
 
 
 def numeric_parse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,8 @@ def approx_top_keys_by_volume(spark: SparkSession, data_dir: str, k: int = defau
 
 
 def approx_distinct_live_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.distinct_keys_per_window(M.accepted_messages(unique_deliveries(spark, data_dir)))
+    # Copies of a delivery repeat keys already counted, so no de-duplication is needed.
+    return K.distinct_keys_per_window(M.accepted_messages(deliveries(spark, data_dir)))
 
 
 def approx_window_heavy_hitters(spark: SparkSession, data_dir: str, phi: float = 0.05, eps: float = 0.005) -> DataFrame:

@@ -12,6 +12,11 @@ from ratewatch.plans import history, ingest, live, profiles, serving, uploads
 from tests import reference as ref
 
 
+@pytest.fixture(scope="module", params=os.environ.get("JOB_TABLE_SETS", "sf0.01,odd").split(","))
+def sf01(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
 def tables(sf01):
     return {
