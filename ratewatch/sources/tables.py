@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewatch import schemas
-from ratewatch.session import table_path
+from ratewatch.session import is_directory, table_path
 
 SCHEMAS = {
     "comment_log": schemas.COMMENT_LOG,
@@ -21,14 +21,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of the files named ``<name>.parquet`` under ``data_dir``.
+    """Streaming read of table ``name`` under ``data_dir``.
 
-    The file source watches a folder; the glob filter keeps it to this table's files, so new
-    files dropped next to it become new micro-batches."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    A table stored as a folder (``<name>.parquet/part-*``) is watched as that folder; a table
+    stored as one file is watched through its parent folder with a glob filter on its name.
+    Either way, new files become new micro-batches."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    path = table_path(data_dir, name)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def read_folder_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
