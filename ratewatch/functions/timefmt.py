@@ -46,10 +46,3 @@ def iso_stamp(ts: Column) -> Column:
 def utc_label(ts: Column) -> Column:
     """``2024-01-01 00:00:00 UTC``."""
     return F.date_format(ts, "yyyy-MM-dd HH:mm:ss 'UTC'")
-
-
-def to_epoch_micros(now) -> int:
-    """Python-side epoch microseconds of a datetime (naive means UTC)."""
-    if now.tzinfo is None:
-        now = now.replace(tzinfo=dt.timezone.utc)
-    return int((now - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1))

@@ -15,9 +15,3 @@ def window_floor(epoch: Column, window_s=defaults.WINDOW_S) -> Column:
     start = F.floor(epoch.cast("double") / ws.cast("double")) * ws.cast("double")
     fits = (start >= F.lit(-_TWO_63)) & (start < F.lit(_TWO_63))
     return F.when(fits, start.cast("bigint"))
-
-
-def window_floor_long(epoch: Column, window_s=defaults.WINDOW_S) -> Column:
-    """Window start of an integer epoch, in exact integer arithmetic."""
-    ws = window_s if isinstance(window_s, Column) else F.lit(int(window_s))
-    return epoch - F.pmod(epoch, ws)

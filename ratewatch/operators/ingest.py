@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewatch import defaults
 from ratewatch.functions import numbers as N
 from ratewatch.functions import text as T
 from ratewatch.functions.timefmt import epoch_seconds_floor, instant, iso_stamp

@@ -58,17 +58,13 @@ def status_distribution(results: DataFrame) -> DataFrame:
 def _tagged(supported: DataFrame, live: DataFrame, results: DataFrame) -> DataFrame:
     """One tagged row per historical key, live key and result, for single-pass summaries."""
     result_struct = F.struct(*[F.col(f.name) for f in schemas.TREND_RESULT.fields])
-    empty = F.lit(None).cast(result_struct_type())
+    empty = F.lit(None).cast(schemas.TREND_RESULT)
     h = supported.select(F.lit("historical").alias("kind"), empty.alias("r"))
     lv = live.select(F.lit("live").alias("kind"), empty.alias("r"))
     rs = results.select(F.lit("result").alias("kind"), result_struct.alias("r"))
     return h.unionByName(lv).unionByName(rs)
 
 
-def result_struct_type():
-    return schemas.TREND_RESULT
-
-
 def trend_summary(supported: DataFrame, live: DataFrame, results: DataFrame) -> DataFrame:
     """Historical (after the minimum, before the join), live (before the join), normal and
     trending counts, in one aggregate over the tagged rows."""

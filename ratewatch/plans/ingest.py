@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ratewatch import defaults
 from ratewatch.operators import ingest as I
 from ratewatch.plans.common import comments, live_rows, log
 from ratewatch.session import new_workspace

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewatch import defaults
 from ratewatch.functions import numbers as N
 from ratewatch.operators import baseline as B
 from ratewatch.plans.common import configure, log, stored_baseline
@@ -49,13 +48,12 @@ def typed_uploads(files: DataFrame) -> DataFrame:
 def read_uploaded_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Ingest every uploaded file; usable rows are written as a table and quarantined rows
     apart with their reason. Returns all rows with ``quarantine``."""
-    typed = typed_uploads(_files(spark, data_dir))
+    typed = typed_uploads(_files(spark, data_dir)).drop("_created_text")
     out = out or new_workspace(spark, "uploads")
-    typed.where(F.col("quarantine").isNull()).drop("_created_text").write.mode("overwrite").parquet(f"{out}/usable")
-    typed.where(F.col("quarantine").isNotNull()).drop("_created_text").write.mode("overwrite").parquet(f"{out}/quarantine")
-    usable = spark.read.parquet(f"{out}/usable")
-    quarantined = spark.read.parquet(f"{out}/quarantine")
-    return usable.unionByName(quarantined)
+    # One parse, two tables: state=usable holds the usable rows, state=quarantined the rest.
+    state = F.when(F.col("quarantine").isNull(), F.lit("usable")).otherwise(F.lit("quarantined"))
+    typed.withColumn("state", state).write.mode("overwrite").partitionBy("state").parquet(f"{out}/uploads")
+    return spark.read.schema(typed.schema).parquet(f"{out}/uploads")
 
 
 def merge_uploads(spark: SparkSession, baseline_path: str, ledger_path: str, uploads: DataFrame) -> DataFrame:

@@ -2,15 +2,13 @@
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
+    BinaryType,
     DoubleType,
     LongType,
     StringType,
     StructField,
     StructType,
     TimestampType,
-    BinaryType,
-    IntegerType,
 )
 
 
@@ -117,5 +115,4 @@ CSV_RECORDS = StructType([
 __all__ = [
     "COMMENT_LOG", "DELIVERY_LOG", "UPLOAD_FILES", "REPORT_RUNS", "MESSAGES", "CANONICAL_RECORD",
     "BASELINE", "COUNTERS", "TREND_RESULT", "SNAPSHOT", "CSV_RECORDS", "COMMENT_TEXT_COLUMNS",
-    "BooleanType", "IntegerType",
 ]

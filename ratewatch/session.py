@@ -16,12 +16,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs rely on (UTC clock, AQE, dynamic overwrite)."""
+    """Apply the runtime settings the jobs rely on (UTC clock for stamps and windows, AQE)."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
     return spark

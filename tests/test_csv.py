@@ -1,8 +1,5 @@
 """CSV parsing of uploaded files and CSV folder round trips (made-up rows)."""
 
-from pyspark.sql import functions as F
-
-from ratewatch import schemas
 from ratewatch.sources.csv_folder import read_csv_folder, write_csv_folder
 from ratewatch.sources.csv_text import parse_csv_contents, parse_file
 

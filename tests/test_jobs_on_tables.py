@@ -6,7 +6,6 @@ import os
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from ratewatch.plans import history, ingest, live, profiles, serving, uploads
 from tests import reference as ref

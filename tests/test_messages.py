@@ -1,7 +1,5 @@
 """Decoding and validation of messages; the payloads are made up for the test."""
 
-from pyspark.sql import functions as F
-
 from ratewatch.operators import messages as M
 from tests.helpers import b64, deliveries_df, delivery
 

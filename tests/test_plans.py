@@ -1,7 +1,5 @@
 """Plan properties: filters reach the scans, no Python in the core plans."""
 
-import os
-
 from pyspark.sql import functions as F
 
 from ratewatch.operators import baseline as B

@@ -4,7 +4,6 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from ratewatch import schemas
 from ratewatch.operators import counters as C
@@ -13,7 +12,7 @@ from ratewatch.functions.timefmt import instant
 from ratewatch.sources.tables import read_folder_stream
 from ratewatch.streaming import counting as S
 from ratewatch.streaming.sinks import run_until_done
-from tests.helpers import at, b64, delivery
+from tests.helpers import b64, delivery
 
 ARROW = pa.schema([
     ("delivery_id", pa.int64()), ("shard_id", pa.string()), ("arrived_at", pa.timestamp("us", tz="UTC")),
