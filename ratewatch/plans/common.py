@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratewatch import defaults
 from ratewatch.operators import baseline as B
 from ratewatch.operators import split as S
-from ratewatch.session import configure, new_workspace
+from ratewatch.session import configure
 from ratewatch.sources import stores
 from ratewatch.sources.tables import read_table
 
@@ -50,10 +50,10 @@ def history_baseline(spark: SparkSession, data_dir: str, ratio: float = defaults
     return B.hourly_baseline(B.history_project(history_rows(spark, data_dir, ratio)))
 
 
-def stored_baseline(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
-    """Build the baseline, replace the baseline table and read it back with its schema."""
-    ws = workspace or new_workspace(spark, "baseline")
-    path = f"{ws}/baseline"
+def stored_baseline(spark: SparkSession, data_dir: str, workspace: str) -> DataFrame:
+    """Build the baseline, write it as the baseline table of ``workspace`` (a folder this run
+    created) and read it back with its schema."""
+    path = f"{workspace}/baseline"
     stores.write_baseline(history_baseline(spark, data_dir), path)
     return stores.read_baseline(spark, path)
 

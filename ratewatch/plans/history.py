@@ -34,24 +34,23 @@ def split_counts(spark: SparkSession, data_dir: str, ratio: float = defaults.SPL
     return S.split_counts(comments(spark, data_dir), ratio)
 
 
-def split_comment_log(spark: SparkSession, data_dir: str, ratio: float = defaults.SPLIT_RATIO,
-                      out: str | None = None) -> DataFrame:
+def split_comment_log(spark: SparkSession, data_dir: str, ratio: float = defaults.SPLIT_RATIO) -> DataFrame:
     """Split the export by file position and write both slices as headered CSV folders.
 
     Returns ``seq`` and ``slice`` for every row; logs the total, history and live counts."""
     c = comments(spark, data_dir)
     point = S.split_point(c, ratio)
-    out = out or new_workspace(spark, "split")
+    out = new_workspace(spark, "split")
     write_csv_folder(S.history_slice(c, point), f"{out}/history")
     write_csv_folder(S.live_slice(c, point), f"{out}/live")
     log.info("split: total=%d history=%d live=%d", point.total_rows, point.history_rows, point.live_rows)
     return S.slice_labels(c, point)
 
 
-def build_hourly_baseline(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def build_hourly_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline of the history slice, stored as the baseline table; returns the stored rows
     and logs the keys with the most comments."""
-    stored = stored_baseline(spark, data_dir, workspace)
+    stored = stored_baseline(spark, data_dir, new_workspace(spark, "baseline"))
     top = B.top_keys_by_volume(stored, defaults.TOP_KEYS).collect()
     log.info("top keys by volume: %s", [(r.subreddit, r.total_comments) for r in top])
     return stored

@@ -38,14 +38,14 @@ def ingest_counts(spark: SparkSession, data_dir: str, n=None) -> DataFrame:
     return I.ingest_counts(live_rows(spark, data_dir), n)
 
 
-def publish_live_messages(spark: SparkSession, data_dir: str, now=None, n=None, out: str | None = None) -> DataFrame:
+def publish_live_messages(spark: SparkSession, data_dir: str, now=None, n=None) -> DataFrame:
     """Normalize the live slice, skip malformed rows and publish JSON messages routed by key.
 
     Messages are written to a folder, grouped by routing key; sent and skipped counts are
     logged. Returns the published messages."""
     live = live_rows(spark, data_dir)
     messages = I.publish_records(live, now, n)
-    out = out or f"{new_workspace(spark, 'messages')}/messages"
+    out = f"{new_workspace(spark, 'messages')}/messages"
     write_messages(messages, out)
     counts = I.ingest_counts(live, n).first()
     log.info("producer: sent=%d skipped=%d", counts.sent, counts.skipped)

@@ -102,18 +102,23 @@ def trend_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.alert_level(trend_summary(spark, data_dir))
 
 
-def merge_trend_snapshot(spark: SparkSession, data_dir: str, now=None, min_total: int = defaults.MIN_TOTAL,
-                         threshold: float = defaults.THRESHOLD, window_s: int = defaults.WINDOW_S,
-                         out: str | None = None) -> DataFrame:
-    """Join the stored baseline with the current window's counters, score, rank and replace
-    the latest JSON snapshot; logs the normal and trending counts. Returns the snapshot."""
-    ws = new_workspace(spark, "serving")
+def _write_snapshot(spark, data_dir, ws, now, min_total, threshold, window_s) -> str:
+    """Build the report from the stored baseline and the current window's counters and write
+    the snapshot document into ``ws`` (a folder this run created); returns its path."""
     base = stored_baseline(spark, data_dir, ws)
     _, live, at = _inputs(spark, data_dir, now, window_s, defaults.TTL_S, baseline=base)
     supported = B.min_support_filter(base, min_total)
     results = T.trend_report(base, live, min_total, threshold, window_s)
-    path = out or f"{ws}/snapshot"
+    path = f"{ws}/snapshot"
     stores.write_snapshot(R.snapshot_document(supported, live, results, at, threshold), path)
+    return path
+
+
+def merge_trend_snapshot(spark: SparkSession, data_dir: str, now=None, min_total: int = defaults.MIN_TOTAL,
+                         threshold: float = defaults.THRESHOLD, window_s: int = defaults.WINDOW_S) -> DataFrame:
+    """Join the stored baseline with the current window's counters, score, rank and replace
+    the latest JSON snapshot; logs the normal and trending counts. Returns the snapshot."""
+    path = _write_snapshot(spark, data_dir, new_workspace(spark, "serving"), now, min_total, threshold, window_s)
     snapshot = stores.read_snapshot(spark, path)
     counts = snapshot.select("trending_count", F.size("results").alias("n")).first()
     log.info("snapshot: normal=%d trending=%d", counts.n - counts.trending_count, counts.trending_count)
@@ -121,10 +126,11 @@ def merge_trend_snapshot(spark: SparkSession, data_dir: str, now=None, min_total
 
 
 def snapshot_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Results of the latest snapshot as rows with their 1-based position."""
-    ws = new_workspace(spark, "snapshot")
-    merge_trend_snapshot(spark, data_dir, out=f"{ws}/snapshot")
-    return stores.snapshot_rows(stores.read_snapshot(spark, f"{ws}/snapshot"))
+    """Results of the latest snapshot as rows with their 1-based position; a missing snapshot
+    raises."""
+    path = _write_snapshot(spark, data_dir, new_workspace(spark, "snapshot"), None, defaults.MIN_TOTAL,
+                           defaults.THRESHOLD, defaults.WINDOW_S)
+    return stores.snapshot_rows(stores.read_snapshot(spark, path))
 
 
 def trend_reports_for_runs(spark: SparkSession, data_dir: str, ttl_s: int = defaults.TTL_S) -> DataFrame:

@@ -45,23 +45,25 @@ def typed_uploads(files: DataFrame) -> DataFrame:
     )
 
 
-def read_uploaded_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def read_uploaded_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest every uploaded file; usable rows are written as a table and quarantined rows
     apart with their reason. Returns all rows with ``quarantine``."""
     typed = typed_uploads(_files(spark, data_dir)).drop("_created_text")
-    out = out or new_workspace(spark, "uploads")
+    out = new_workspace(spark, "uploads")
     # One parse, two tables: state=usable holds the usable rows, state=quarantined the rest.
     state = F.when(F.col("quarantine").isNull(), F.lit("usable")).otherwise(F.lit("quarantined"))
     typed.withColumn("state", state).write.mode("overwrite").partitionBy("state").parquet(f"{out}/uploads")
     return spark.read.schema(typed.schema).parquet(f"{out}/uploads")
 
 
-def merge_uploads(spark: SparkSession, baseline_path: str, ledger_path: str, uploads: DataFrame) -> DataFrame:
-    """Fold usable uploaded rows into the stored baseline table and record the merged files.
+def merge_uploads(spark: SparkSession, workspace: str, uploads: DataFrame) -> DataFrame:
+    """Fold usable uploaded rows into the baseline table of ``workspace`` (a folder this run
+    created, holding ``baseline``) and record the merged files in its ``merged_files`` ledger.
 
     Files already in the ledger are skipped, so a repeated merge changes nothing. The merged
     table replaces the baseline; rows pass through the session's checkpoint folder first
     because the new table is computed from the old one."""
+    baseline_path, ledger_path = f"{workspace}/baseline", f"{workspace}/merged_files"
     typed = typed_uploads(uploads)
     if path_exists(spark, ledger_path):
         merged_ids = spark.read.schema("file_id bigint").parquet(ledger_path)
@@ -84,7 +86,7 @@ def merge_uploads_into_baseline(spark: SparkSession, data_dir: str) -> DataFrame
     ws = new_workspace(spark, "upload-merge")
     stored_baseline(spark, data_dir, ws)
     files = _files(spark, data_dir)
-    merge_uploads(spark, f"{ws}/baseline", f"{ws}/merged_files", files)
-    result = merge_uploads(spark, f"{ws}/baseline", f"{ws}/merged_files", files)
+    merge_uploads(spark, ws, files)
+    result = merge_uploads(spark, ws, files)
     log.info("upload merge: baseline now has %d keys", result.count())
     return result
