@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewatch import defaults
 from ratewatch.functions.timefmt import epoch_seconds, epoch_seconds_floor
 from ratewatch.functions.windows import window_floor
+from ratewatch.operators.ordinal import running_total
 
 
 def window_counters(accepted: DataFrame, ttl_s: int = defaults.TTL_S) -> DataFrame:
@@ -72,18 +73,10 @@ def counter_versions(accepted: DataFrame, deliveries: DataFrame, ttl_s: int = de
         (F.col("occurrences") / F.col("copies")).cast("bigint").alias("added"),
         F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"),
     )
-    order = Window.partitionBy("subreddit", "window_start").orderBy("arrived_at", "delivery_id", "copy").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    return expanded.select(
-        "delivery_id", F.col("copy").cast("int").alias("copy"), "subreddit", "window_start",
-        F.sum("added").over(order).cast("bigint").alias("comment_count"),
+    # A counter's running total, spread over many tasks when one counter is hot.
+    totals = running_total(expanded, ["subreddit", "window_start"], ["arrived_at", "delivery_id", "copy"],
+                           "added", "comment_count")
+    return totals.select(
+        "delivery_id", F.col("copy").cast("int").alias("copy"), "subreddit", "window_start", "comment_count",
         (epoch_seconds_floor(F.col("arrived_at")) + F.lit(int(ttl_s))).alias("expiry_time"),
     )
-
-
-def latest_versions(versions: DataFrame, keys: list[str], version: str, values: list[str]) -> DataFrame:
-    """The value columns of the highest ``version`` per key."""
-    return versions.groupBy(*keys).agg(
-        *[F.max_by(F.col(v), F.col(version)).alias(v) for v in values]
-    )

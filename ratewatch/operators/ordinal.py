@@ -87,3 +87,31 @@ def nth_value(df: DataFrame, column: str, n: int, buckets: int = _BUCKETS, final
     part = values.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
     last = part.orderBy("v").limit(rank).agg(F.max("v")).first()[0]
     return last
+
+
+def running_total(df: DataFrame, groups: list[str], order: list[str], value: str, name: str,
+                  partitions: int | None = None) -> DataFrame:
+    """``df`` with ``name`` = the running sum of ``value`` within each group in ``order``
+    (which must break ties), computed in parallel even when one group holds most rows.
+
+    Rows are range-partitioned on (groups, order), so a hot group spreads over many
+    partitions. Each partition sums its part of a group locally; a group's offset in a
+    partition is the total of the same group in the partitions before it, taken from a small
+    table with one row per (partition, group) piece. The tagged rows are checkpointed so every
+    use sees the same partition assignment."""
+    keys = [F.col(c) for c in groups + order]
+    tagged = (
+        df.repartitionByRange(_partitions(df, partitions), *keys)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    local_w = Window.partitionBy("_pid", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = tagged.withColumn("_local", F.sum(value).over(local_w))
+    pieces = tagged.groupBy("_pid", *groups).agg(F.sum(value).alias("_piece"))
+    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select("_pid", *groups, F.coalesce(F.sum("_piece").over(before), F.lit(0)).alias("_offset"))
+    return (
+        local.join(offsets, ["_pid", *groups])
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
+        .drop("_pid", "_local", "_offset")
+    )

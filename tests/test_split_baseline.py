@@ -103,3 +103,17 @@ def test_selection_passes_agree_with_sorting(spark, buckets, final_rows):
     for n in (1, 2, 300, 450, len(values)):
         assert nth_value(df, "v", n, buckets=buckets, final_rows=final_rows) == ordered[n - 1]
     assert nth_value(df, "v", len(values) + 1, buckets=buckets, final_rows=final_rows) is None
+
+
+def test_running_total_splits_hot_groups(spark):
+    from ratewatch.operators.ordinal import running_total
+
+    rnd = random.Random(7)
+    rows = [("hot", i, rnd.randint(1, 5)) for i in range(3000)] + [(f"k{i % 7}", i, 1) for i in range(200)]
+    df = spark.createDataFrame(rows, "g string, t bigint, v bigint").repartition(4)
+    got = {(r.g, r.t): r.total for r in running_total(df, ["g"], ["t"], "v", "total", partitions=8).collect()}
+    expected, acc = {}, {}
+    for g, t, v in sorted(rows):
+        acc[g] = acc.get(g, 0) + v
+        expected[(g, t)] = acc[g]
+    assert got == expected
