@@ -59,10 +59,11 @@ def stored_baseline(spark: SparkSession, data_dir: str, workspace: str) -> DataF
 
 
 def latest_arrival(deliveries_df: DataFrame) -> Column:
-    """The latest delivery arrival as a timestamp literal (the default report instant)."""
+    """The latest delivery arrival as a timestamp literal (the default report instant); a null
+    instant when nothing has arrived, so reports at it are empty."""
     micros = deliveries_df.agg(F.max(F.unix_micros("arrived_at"))).first()[0]
     if micros is None:
-        raise ValueError("no deliveries: cannot choose a report instant")
+        return F.lit(None).cast("timestamp")
     return F.timestamp_micros(F.lit(int(micros)))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewatch import defaults
+from ratewatch import defaults, schemas
 from ratewatch.operators import audits as A
 from ratewatch.operators import counters as C
 from ratewatch.operators import messages as M
@@ -26,7 +26,7 @@ def message_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read deliveries as a stream and flatten each into one row per message."""
     ws = new_workspace(spark, "messages")
     run_until_done(S.flattened_messages(_stream(spark, data_dir), f"{ws}/messages", f"{ws}/checkpoint"))
-    return spark.read.schema(M.flatten_deliveries(deliveries(spark, data_dir)).schema).parquet(f"{ws}/messages")
+    return spark.read.schema(schemas.MESSAGES).parquet(f"{ws}/messages")
 
 
 def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,3 +86,13 @@ def test_runs_match_single_reports(spark):
     got = {(r.run_id, r.subreddit): r.current_5min for r in T.trend_reports_for_runs(b, acc, runs).collect()}
     # run 2 has no key above the default minimum, run 3's one-minute window and run 4's window are empty
     assert got == {(1, "hot"): 6}
+
+
+def test_reports_without_deliveries_are_empty(spark, scratch, sf01):
+    from ratewatch.plans import serving
+
+    spark.read.parquet(f"{sf01}/comment_log.parquet").write.parquet(f"{scratch}/comment_log.parquet")
+    spark.createDataFrame([], schemas.DELIVERY_LOG).write.parquet(f"{scratch}/delivery_log.parquet")
+    assert serving.trend_report(spark, scratch).count() == 0
+    snap = serving.merge_trend_snapshot(spark, scratch).first()
+    assert snap.results == [] and snap.trending_count == 0 and snap.live_subreddits == 0
