@@ -4,7 +4,7 @@ Each file is parsed in one task (a quoted field may span lines, so a file cannot
 Spark spreads the files over tasks and the records come back as rows. The per-file work is the
 standard library's CSV reader:
 
-* invalid UTF-8 bytes become U+FFFD;
+* every byte that is not valid UTF-8 becomes one U+FFFD;
 * a field that starts with a quote runs to the next lone quote, a doubled quote inside is one
   quote, and LF or CRLF inside quotes are kept as written;
 * outside quotes a record ends at LF or CRLF, and empty lines are skipped;
@@ -34,10 +34,12 @@ def _make_parser(wanted: tuple[str, ...], columns: tuple[str, ...]):
     def parse_file(content: bytes):
         import csv
         import io
+        import re
         import sys
 
         csv.field_size_limit(min(sys.maxsize, 2**31 - 1))
-        text = bytes(content).decode("utf-8", errors="replace")
+        # every byte that is not part of valid UTF-8 becomes one U+FFFD
+        text = re.sub("[\udc80-\udcff]", "\ufffd", bytes(content).decode("utf-8", errors="surrogateescape"))
         reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True, strict=False)
         header = None
         width = 0

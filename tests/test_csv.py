@@ -46,3 +46,8 @@ def test_csv_folder_round_trip(spark, scratch):
     back = {int(r.seq): r.body for r in read_csv_folder(spark, f"{scratch}/out").collect()}
     for i, v in enumerate(values):
         assert back[i] == (None if v == "" else v), repr(v)[:40]
+
+
+def test_each_invalid_byte_becomes_one_replacement():
+    recs = parse_file(b"id,subreddit\n1,a\xe2\x82b\xff\n")
+    assert recs[0][2][1] == "a��b�"
