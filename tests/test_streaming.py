@@ -156,3 +156,17 @@ def test_window_scores_stream_equals_batch(spark, scratch):
     exp = sorted(tuple(r) for r in score_windows(C.window_counters(M.accepted_messages(d)), base).collect())
     assert got == exp
     assert {(r[0], r[1], r[6]) for r in got} == {("a", 600, "TRENDING"), ("a", 900, "TRENDING"), ("b", 19800, "NORMAL")}
+
+
+def test_bounded_dedupe_drops_copies_across_batches(spark, scratch):
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    first = delivery(1, 1000, [msg("a", 600), msg("b", 600)], seq_start=0)
+    again = delivery(2, 1100, [msg("a", 600), msg("b", 600)], seq_start=0)  # redelivered later
+    other = delivery(3, 1200, [msg("c", 600)], seq_start=5)
+    write_batch(src, "part-0.parquet", [first], 1_000_000)
+    write_batch(src, "part-1.parquet", [again, other], 1_000_001)
+    run_until_done(S.dedupe_messages(_stream(spark, src), f"{scratch}/u", f"{scratch}/ck", lateness="1 hour"))
+    unique = S.read_unique_messages(spark, f"{scratch}/u")
+    acc = M.accepted_only(M.validate_messages(M.decode_messages(unique)))
+    assert sorted((r.subreddit, r.delivery_id) for r in acc.collect()) == [("a", 1), ("b", 1), ("c", 3)]
