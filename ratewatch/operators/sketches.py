@@ -26,9 +26,10 @@ def distinct_keys_per_window(accepted: DataFrame, lg_k: int = 14, exact_below: i
         F.hll_sketch_estimate(F.hll_sketch_agg("subreddit", lg_k)).alias("_est")
     )
     small = sketch.where(F.col("_est") <= F.lit(exact_below)).select("window_start")
-    # The small-window list has one row per window, bounded by the time span covered.
+    # One row per small window; the planner (with adaptive execution) picks the join strategy
+    # from its measured size.
     exact = (
-        accepted.join(F.broadcast(small), "window_start", "left_semi")
+        accepted.join(small, "window_start", "left_semi")
         .groupBy("window_start", "subreddit").agg(F.lit(1).alias("_one"))
         .groupBy("window_start").agg(F.count(F.lit(1)).alias("_exact"))
     )
