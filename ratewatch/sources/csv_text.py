@@ -40,6 +40,12 @@ def _make_parser(wanted: tuple[str, ...], columns: tuple[str, ...]):
         csv.field_size_limit(min(sys.maxsize, 2**31 - 1))
         # every byte that is not part of valid UTF-8 becomes one U+FFFD
         text = re.sub("[\udc80-\udcff]", "\ufffd", bytes(content).decode("utf-8", errors="surrogateescape"))
+        # Only LF and CRLF end a record; a lone CR is an ordinary character. The standard reader
+        # also ends records at a lone CR, so lone CRs travel as a character absent from the file.
+        lone_cr = None
+        if re.search("\r(?!\n)", text):
+            lone_cr = next(chr(c) for c in range(0xE000, 0xF900) if chr(c) not in text)
+            text = re.sub("\r(?!\n)", lone_cr, text)
         reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True, strict=False)
         header = None
         width = 0
@@ -49,12 +55,16 @@ def _make_parser(wanted: tuple[str, ...], columns: tuple[str, ...]):
             if not fields:
                 continue
             if header is None:
+                if lone_cr is not None:
+                    fields = [f.replace(lone_cr, "\r") for f in fields]
                 width = len(fields)
                 header = {}
                 for i, name in enumerate(fields):
                     header.setdefault(name, i)
                 continue
             record_no += 1
+            if lone_cr is not None:
+                fields = [f.replace(lone_cr, "\r") for f in fields]
             values = []
             for name in wanted:
                 i = header.get(name)

@@ -51,3 +51,8 @@ def test_csv_folder_round_trip(spark, scratch):
 def test_each_invalid_byte_becomes_one_replacement():
     recs = parse_file(b"id,subreddit\n1,a\xe2\x82b\xff\n")
     assert recs[0][2][1] == "a��b�"
+
+
+def test_lone_carriage_return_is_a_character():
+    recs = parse_file(b'id,subreddit,body\r\n1,a\rb,"x\ry"\r\n2,c,d\n')
+    assert [(r[0], r[1], r[2][:3]) for r in recs] == [(1, 3, ["1", "a\rb", "x\ry"]), (2, 3, ["2", "c", "d"])]
