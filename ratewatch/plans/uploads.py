@@ -53,7 +53,7 @@ def read_uploaded_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     # One parse, two tables: state=usable holds the usable rows, state=quarantined the rest.
     state = F.when(F.col("quarantine").isNull(), F.lit("usable")).otherwise(F.lit("quarantined"))
     typed.withColumn("state", state).write.mode("overwrite").partitionBy("state").parquet(f"{out}/uploads")
-    return spark.read.schema(typed.schema).parquet(f"{out}/uploads")
+    return spark.read.parquet(f"{out}/uploads").select(*typed.columns)
 
 
 def merge_uploads(spark: SparkSession, workspace: str, uploads: DataFrame) -> DataFrame:

@@ -268,3 +268,8 @@ def test_report_from_store_equals_report(spark, data_root):
     got = serving.trend_report_from_store(spark, sf1).toPandas()
     exp = serving.trend_report(spark, sf1).toPandas()
     ref.same(got, exp, ["subreddit"])
+
+
+def test_upload_columns(spark, sf01):
+    assert uploads.read_uploaded_csv(spark, sf01).columns == [
+        "file_id", "record_no", "id", "subreddit", "body", "created_utc_num", "score_num", "quarantine"]
