@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from ratewatch import defaults
 from ratewatch.functions import messages as M
-from ratewatch.functions.timefmt import epoch_seconds, epoch_seconds_floor
+from ratewatch.functions.timefmt import epoch_seconds
 from ratewatch.functions.windows import window_floor
 
-
 FENCE = "_fence"
 
 
@@ -100,16 +99,8 @@ def accepted_messages(deliveries: DataFrame, window_s=defaults.WINDOW_S) -> Data
     """Accepted messages with ``subreddit``, ``epoch``, ``window_start`` and arrival columns.
 
     Messages whose window start does not fit a 64-bit integer are left out."""
-    checked = accepted_only(checked_messages(deliveries))
     return (
-        checked.select(
-            "delivery_id", "shard_id", "arrived_at", "position", "sequence_number", "subreddit", "epoch",
-        )
+        valid_messages(deliveries)
         .withColumn("window_start", window_floor(F.col("epoch"), window_s))
         .where(F.col("window_start").isNotNull())
     )
-
-
-def arrival_seconds(arrived_at) -> "F.Column":
-    """Whole epoch seconds of a delivery's arrival, rounded down."""
-    return epoch_seconds_floor(arrived_at)
