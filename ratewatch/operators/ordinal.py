@@ -49,7 +49,16 @@ _BUCKETS = 4096
 _FINAL_ROWS = 100_000
 
 
-def nth_value(df: DataFrame, column: str, n: int, buckets: int = _BUCKETS, final_rows: int = _FINAL_ROWS):
+def value_stats(df: DataFrame, column: str):
+    """(rows, smallest, largest) of the non-null values of ``column`` in one aggregation."""
+    row = df.where(F.col(column).isNotNull()).agg(
+        F.count(F.lit(1)).alias("n"), F.min(column).alias("lo"), F.max(column).alias("hi")
+    ).first()
+    return int(row.n), row.lo, row.hi
+
+
+def nth_value(df: DataFrame, column: str, n: int, buckets: int = _BUCKETS, final_rows: int = _FINAL_ROWS,
+              stats=None):
     """The value at position ``n`` (1-based) in ascending order of the integer ``column``,
     which must be unique; None when there are fewer than ``n`` rows.
 

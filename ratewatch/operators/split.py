@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewatch import defaults
-from ratewatch.operators.ordinal import nth_value
+from ratewatch.operators.ordinal import nth_value, value_stats
 
 HISTORY = "history"
 LIVE = "live"
@@ -40,11 +40,12 @@ def check_ratio(ratio: float) -> float:
 def split_point(comments: DataFrame, ratio: float = defaults.SPLIT_RATIO, order: str = "seq") -> SplitPoint:
     """Count the rows and find the last history position; empty input is an error."""
     ratio = check_ratio(ratio)
-    total = comments.select(order).count()
+    stats = value_stats(comments, order)
+    total = stats[0]
     if total == 0:
         raise ValueError("cannot split an empty export")
     cut = int(total * ratio)
-    last = nth_value(comments, order, cut) if cut > 0 else None
+    last = nth_value(comments, order, cut, stats=stats) if cut > 0 else None
     return SplitPoint(total, cut, last)
 
 
