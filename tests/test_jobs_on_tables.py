@@ -1,6 +1,7 @@
 """Jobs over the sf0.01 test tables, checked against the plain-Python reference rules."""
 
 import datetime as dt
+import json
 import math
 import os
 
@@ -273,3 +274,24 @@ def test_report_from_store_equals_report(spark, data_root):
 def test_upload_columns(spark, sf01):
     assert uploads.read_uploaded_csv(spark, sf01).columns == [
         "file_id", "record_no", "id", "subreddit", "body", "created_utc_num", "score_num", "quarantine"]
+
+
+def test_published_messages_equal_canonical_records(spark, sf01, tables):
+    now = dt.datetime(2024, 2, 5, 0, 0, 1, tzinfo=dt.timezone.utc)
+    msgs = ingest.publish_live_messages(spark, sf01, now=now).toPandas()
+    records = ingest.normalize_records(spark, sf01, now=now).toPandas().set_index("seq")
+    ordered = sorted(tables["comments"], key=lambda r: r["seq"])
+    live_rows = ordered[int(len(ordered) * 0.75):]
+    accepted = [r["seq"] for r in live_rows if not (ref.lenient(r["created_utc"])[1] or ref.lenient(r["score"])[1])]
+    assert sorted(msgs.seq) == sorted(accepted)
+    for m in msgs.itertuples():
+        value = json.loads(m.value)
+        assert set(value) == {"subreddit", "body", "created_utc", "score", "author", "ingested_at", "ingested_epoch"}
+        rec = records.loc[m.seq]
+        for k, v in value.items():
+            expected = rec[k]
+            assert (v is None and pd.isna(expected)) or v == expected, (m.seq, k)
+        key = value["subreddit"][:256]
+        assert m.partition_key == (key if key else "default")
+    capped = ingest.publish_live_messages(spark, sf01, now=now, n=10).toPandas()
+    assert sorted(capped.seq) == sorted(accepted)[:10]
