@@ -13,18 +13,24 @@ from ratewatch.functions.windows import window_floor
 FENCE = "_fence"
 
 
-def flatten_deliveries(deliveries: DataFrame, keep_empty: bool = False) -> DataFrame:
+def flatten_deliveries(deliveries: DataFrame, keep_empty: bool = False, positions: bool = True) -> DataFrame:
     """One row per element of ``records`` per delivery row, with its 1-based position.
 
     A batch recorded twice yields its messages twice; nothing is decoded here. With
-    ``keep_empty`` a delivery without messages yields one row with null position."""
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    return deliveries.select(
+    ``keep_empty`` a delivery without messages yields one row with null position. Consumers
+    that only aggregate pass ``positions=False`` (position is then null): a plain explode lets
+    the scan read just the record fields that are used."""
+    if positions:
+        explode = F.posexplode_outer if keep_empty else F.posexplode
+        exploded = deliveries.select("delivery_id", "shard_id", "arrived_at", explode("records").alias("pos", "rec"))
+        position = (F.col("pos") + 1).cast("bigint")
+    else:
+        explode = F.explode_outer if keep_empty else F.explode
+        exploded = deliveries.select("delivery_id", "shard_id", "arrived_at", explode("records").alias("rec"))
+        position = F.lit(None).cast("bigint")
+    return exploded.select(
         "delivery_id", "shard_id", "arrived_at",
-        explode("records").alias("pos", "rec"),
-    ).select(
-        "delivery_id", "shard_id", "arrived_at",
-        (F.col("pos") + 1).cast("bigint").alias("position"),
+        position.alias("position"),
         F.col("rec.kinesis.partition_key").alias("partition_key"),
         F.col("rec.kinesis.sequence_number").alias("sequence_number"),
         F.col("rec.kinesis.data").alias("data"),
@@ -83,24 +89,24 @@ def rejected_only(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull() & (F.col(FENCE) >= 0)).drop(FENCE)
 
 
-def checked_messages(deliveries: DataFrame, keep_empty: bool = False) -> DataFrame:
+def checked_messages(deliveries: DataFrame, keep_empty: bool = False, positions: bool = True) -> DataFrame:
     """Flatten, decode and validate: every message with its ``reason`` (null if accepted)."""
-    return validate_messages(decode_messages(flatten_deliveries(deliveries, keep_empty)))
+    return validate_messages(decode_messages(flatten_deliveries(deliveries, keep_empty, positions)))
 
 
-def valid_messages(deliveries: DataFrame) -> DataFrame:
+def valid_messages(deliveries: DataFrame, positions: bool = True) -> DataFrame:
     """Accepted messages with their key and epoch, before any window is assigned."""
-    return accepted_only(checked_messages(deliveries)).select(
+    return accepted_only(checked_messages(deliveries, positions=positions)).select(
         "delivery_id", "shard_id", "arrived_at", "position", "sequence_number", "subreddit", "epoch",
     )
 
 
-def accepted_messages(deliveries: DataFrame, window_s=defaults.WINDOW_S) -> DataFrame:
+def accepted_messages(deliveries: DataFrame, window_s=defaults.WINDOW_S, positions: bool = True) -> DataFrame:
     """Accepted messages with ``subreddit``, ``epoch``, ``window_start`` and arrival columns.
 
     Messages whose window start does not fit a 64-bit integer are left out."""
     return (
-        valid_messages(deliveries)
+        valid_messages(deliveries, positions)
         .withColumn("window_start", window_floor(F.col("epoch"), window_s))
         .where(F.col("window_start").isNotNull())
     )

@@ -98,7 +98,7 @@ def counter_ttl(spark: SparkSession, data_dir: str, now=None, window_s: int = de
     """Counters still unexpired at ``now`` (default: the latest arrival), in all windows."""
     d = deliveries(spark, data_dir)
     at = report_instant(d, now)
-    counters = C.window_counters(M.accepted_messages(C.arrived_by(d, at), window_s), ttl_s)
+    counters = C.window_counters(M.accepted_messages(C.arrived_by(d, at), window_s, positions=False), ttl_s)
     return C.unexpired(counters, at)
 
 
@@ -107,7 +107,8 @@ def current_window_counts(spark: SparkSession, data_dir: str, now=None, window_s
     """Each key's count in the window holding ``now``, as the store holds it then."""
     d = deliveries(spark, data_dir)
     at = report_instant(d, now)
-    return C.current_window_counts(M.accepted_messages(C.arrived_by(d, at), window_s), at, window_s, ttl_s)
+    accepted = M.accepted_messages(C.arrived_by(d, at), window_s, positions=False)
+    return C.current_window_counts(accepted, at, window_s, ttl_s)
 
 
 def stream_late_data(spark: SparkSession, data_dir: str, window_s: int = defaults.WINDOW_S) -> DataFrame:
@@ -144,7 +145,8 @@ def stream_watermarked_counts(spark: SparkSession, data_dir: str, lateness: str
 
 def late_counter_revisions(spark: SparkSession, data_dir: str, window_s: int = defaults.WINDOW_S) -> DataFrame:
     """Counters that changed after their window closed."""
-    return A.late_counter_revisions(M.accepted_messages(deliveries(spark, data_dir), window_s), window_s)
+    accepted = M.accepted_messages(deliveries(spark, data_dir), window_s, positions=False)
+    return A.late_counter_revisions(accepted, window_s)
 
 
 def redelivered_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,11 +23,11 @@ def approx_top_keys_by_volume(spark: SparkSession, data_dir: str, k: int = defau
 
 def approx_distinct_live_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     # Copies of a delivery repeat keys already counted, so no de-duplication is needed.
-    return K.distinct_keys_per_window(M.accepted_messages(deliveries(spark, data_dir)))
+    return K.distinct_keys_per_window(M.accepted_messages(deliveries(spark, data_dir), positions=False))
 
 
 def approx_window_heavy_hitters(spark: SparkSession, data_dir: str, phi: float = 0.05, eps: float = 0.005) -> DataFrame:
-    return K.heavy_hitters_per_window(M.accepted_messages(deliveries(spark, data_dir)), phi, eps)
+    return K.heavy_hitters_per_window(M.accepted_messages(deliveries(spark, data_dir), positions=False), phi, eps)
 
 
 def approx_baseline_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

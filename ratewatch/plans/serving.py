@@ -25,7 +25,7 @@ from ratewatch.streaming.sinks import run_until_done
 def _inputs(spark, data_dir, now, window_s, ttl_s, baseline=None):
     d = deliveries(spark, data_dir)
     at = report_instant(d, now)
-    live = C.current_window_counts(M.accepted_messages(C.arrived_by(d, at), window_s), at, window_s, ttl_s)
+    live = C.current_window_counts(M.accepted_messages(C.arrived_by(d, at), window_s, positions=False), at, window_s, ttl_s)
     base = history_baseline(spark, data_dir) if baseline is None else baseline
     return base, live, at
 
@@ -137,7 +137,7 @@ def trend_reports_for_runs(spark: SparkSession, data_dir: str, ttl_s: int = defa
     """The trend report of every recorded serving invocation, at its own instant and parameters."""
     configure(spark)
     runs = read_table(spark, data_dir, "report_runs")
-    accepted = M.accepted_messages(deliveries(spark, data_dir))
+    accepted = M.accepted_messages(deliveries(spark, data_dir), positions=False)
     return T.trend_reports_for_runs(history_baseline(spark, data_dir), accepted, runs, ttl_s)
 
 
@@ -159,12 +159,12 @@ def trending_streaks(spark: SparkSession, data_dir: str, window_s: int = default
 
 def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys with history only, live messages only, or both."""
-    accepted = M.valid_messages(deliveries(spark, data_dir))
+    accepted = M.valid_messages(deliveries(spark, data_dir), positions=False)
     return A.key_coverage(history_baseline(spark, data_dir), accepted)
 
 
 def key_variant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that differ only by case or surrounding white space, per source."""
     history = B.history_project(comments(spark, data_dir))
-    live = M.valid_messages(deliveries(spark, data_dir))
+    live = M.valid_messages(deliveries(spark, data_dir), positions=False)
     return A.key_variant_audit(history, live)

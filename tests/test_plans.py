@@ -46,3 +46,9 @@ def test_split_columns_are_pruned(spark, sf01):
     plan = physical(history.split_comment_log(spark, sf01))
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "ReadSchema: struct<seq:bigint>" in scan
+
+
+def test_report_reads_only_message_data(spark, sf01):
+    plan = physical(serving.trend_report(spark, sf01))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "delivery_log" in line]
+    assert scans and all("records:array<struct<kinesis:struct<data:string>>>" in line for line in scans)
