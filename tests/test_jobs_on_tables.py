@@ -8,6 +8,8 @@ import os
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from ratewatch.plans import history, ingest, live, profiles, serving, uploads
 from tests import reference as ref
 
@@ -295,3 +297,36 @@ def test_published_messages_equal_canonical_records(spark, sf01, tables):
         assert m.partition_key == (key if key else "default")
     capped = ingest.publish_live_messages(spark, sf01, now=now, n=10).toPandas()
     assert sorted(capped.seq) == sorted(accepted)[:10]
+
+
+def test_publish_then_consume_round_trip(spark, sf01):
+    """Messages the producer publishes decode, validate and count back to its records, except
+    records whose key is blank: the producer strips it to the empty string and the consumer
+    rejects empty keys."""
+    from ratewatch.operators import counters as C
+    from ratewatch.operators import messages as M
+    from ratewatch.operators import ingest as I
+    from ratewatch.plans.common import live_rows
+
+    now = dt.datetime(2024, 2, 6, 10, 0, 0, 123456, tzinfo=dt.timezone.utc)
+    msgs = I.publish_records(live_rows(spark, sf01), now)
+    envelope = F.struct(
+        F.struct(F.regexp_replace(F.base64(F.encode("value", "UTF-8")), "[\\r\\n]", "").alias("data"),
+                 F.col("partition_key"), F.col("seq").cast("string").alias("sequence_number")).alias("kinesis"),
+        F.lit("test").alias("event_source"),
+    )
+    deliveries = msgs.select(
+        F.col("seq").alias("delivery_id"), F.lit("shard-0").alias("shard_id"),
+        (F.lit(now).cast("timestamp") + F.expr("INTERVAL 1 SECOND")).alias("arrived_at"),
+        F.array(envelope).alias("records"),
+    )
+    got = M.accepted_messages(deliveries).select(F.col("delivery_id").alias("seq"), "subreddit", "epoch")
+    records = I.normalize_records(live_rows(spark, sf01), now)
+    expected = records.where(F.col("subreddit") != "").select(
+        "seq", "subreddit", F.col("ingested_epoch").cast("double").alias("epoch"))
+    assert sorted(got.collect()) == sorted(expected.collect())
+    rejected = M.checked_messages(deliveries).where(F.col("reason").isNotNull())
+    assert {r.reason for r in rejected.collect()} <= {"bad_key"}
+    assert rejected.count() == records.where(F.col("subreddit") == "").count()
+    counts = C.window_counters(M.accepted_messages(deliveries))
+    assert counts.agg(F.sum("comment_count")).first()[0] == expected.count()
