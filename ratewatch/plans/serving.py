@@ -38,20 +38,27 @@ def trend_report(spark: SparkSession, data_dir: str, now=None, min_total: int =
     return T.trend_report(base, live, min_total, threshold, window_s)
 
 
-def trend_report_from_store(spark: SparkSession, data_dir: str, min_total: int = defaults.MIN_TOTAL,
+def _live_from_store(spark, data_dir, ws, at, window_s, ttl_s):
+    """Run the counting stream over the deliveries that arrived by ``at`` into the counter
+    table of ``ws`` (a folder this run created) and read the current window's unexpired
+    counters back from it; the window filter reaches the table scan."""
+    stream = read_table_stream(spark, data_dir, "delivery_log").where(F.col("arrived_at") <= at)
+    run_until_done(S.count_windows(stream, f"{ws}/counters", f"{ws}/checkpoint", window_s, ttl_s))
+    counters = S.read_counters(spark, f"{ws}/counters", C.current_window_start(at, window_s))
+    return C.unexpired(counters, at).select("subreddit", "window_start", "comment_count")
+
+
+def trend_report_from_store(spark: SparkSession, data_dir: str, now=None, min_total: int = defaults.MIN_TOTAL,
                             threshold: float = defaults.THRESHOLD, window_s: int = defaults.WINDOW_S,
                             ttl_s: int = defaults.TTL_S) -> DataFrame:
     """The trend report as a serving job takes it: the counting stream keeps the counter table
-    up to date, and the report reads the current window's counters from that table (pruned to
-    the window), drops expired ones and scores them against the stored baseline. ``now`` is
-    the latest arrival the stream has applied."""
+    up to date (here over the deliveries arrived by ``now``), and the report reads the current
+    window's counters from that table, drops expired ones and scores them against the stored
+    baseline. ``now`` defaults to the latest arrival."""
     ws = new_workspace(spark, "store-report")
     base = stored_baseline(spark, data_dir, ws)
-    stream = read_table_stream(spark, data_dir, "delivery_log")
-    run_until_done(S.count_windows(stream, f"{ws}/counters", f"{ws}/checkpoint", window_s, ttl_s))
-    at = report_instant(deliveries(spark, data_dir))
-    current = C.current_window_start(at, window_s)
-    live = C.unexpired(S.read_counters(spark, f"{ws}/counters", current), at)
+    at = report_instant(deliveries(spark, data_dir), now)
+    live = _live_from_store(spark, data_dir, ws, at, window_s, ttl_s)
     return T.trend_report(base, live, min_total, threshold, window_s)
 
 
@@ -103,10 +110,12 @@ def trend_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_snapshot(spark, data_dir, ws, now, min_total, threshold, window_s) -> str:
-    """Build the report from the stored baseline and the current window's counters and write
-    the snapshot document into ``ws`` (a folder this run created); returns its path."""
+    """Build the report from the stored baseline table and the current window's counters in
+    the counter table, and write the snapshot document into ``ws`` (a folder this run
+    created); returns its path."""
     base = stored_baseline(spark, data_dir, ws)
-    _, live, at = _inputs(spark, data_dir, now, window_s, defaults.TTL_S, baseline=base)
+    at = report_instant(deliveries(spark, data_dir), now)
+    live = _live_from_store(spark, data_dir, ws, at, window_s, defaults.TTL_S)
     supported = B.min_support_filter(base, min_total)
     results = T.trend_report(base, live, min_total, threshold, window_s)
     path = f"{ws}/snapshot"

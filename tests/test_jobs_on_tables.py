@@ -330,3 +330,10 @@ def test_publish_then_consume_round_trip(spark, sf01):
     assert rejected.count() == records.where(F.col("subreddit") == "").count()
     counts = C.window_counters(M.accepted_messages(deliveries))
     assert counts.agg(F.sum("comment_count")).first()[0] == expected.count()
+
+
+def test_store_reports_at_an_instant(spark, sf01, tables):
+    for r in tables["runs"][:6]:
+        args = dict(now=r["run_at"], min_total=5, window_s=r["window_s"] or 300)
+        ref.same(serving.trend_report_from_store(spark, sf01, **args).toPandas(),
+                 serving.trend_report(spark, sf01, **args).toPandas(), ["subreddit"])
