@@ -40,11 +40,12 @@ def trend_report(spark: SparkSession, data_dir: str, now=None, min_total: int =
 
 def _live_from_store(spark, data_dir, ws, at, window_s, ttl_s):
     """Run the counting stream over the deliveries that arrived by ``at`` into the counter
-    table of ``ws`` (a folder this run created) and read the current window's unexpired
-    counters back from it; the window filter reaches the table scan."""
+    table of ``ws`` (a folder this run created), keeping the current window's counters, and
+    read its unexpired counters back; the window filter reaches the table scan."""
+    current = C.current_window_start(at, window_s)
     stream = read_table_stream(spark, data_dir, "delivery_log").where(F.col("arrived_at") <= at)
-    run_until_done(S.count_windows(stream, f"{ws}/counters", f"{ws}/checkpoint", window_s, ttl_s))
-    counters = S.read_counters(spark, f"{ws}/counters", C.current_window_start(at, window_s))
+    run_until_done(S.count_windows(stream, f"{ws}/counters", f"{ws}/checkpoint", window_s, ttl_s, only_window=current))
+    counters = S.read_counters(spark, f"{ws}/counters", current)
     return C.unexpired(counters, at).select("subreddit", "window_start", "comment_count")
 
 
@@ -110,12 +111,12 @@ def trend_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_snapshot(spark, data_dir, ws, now, min_total, threshold, window_s) -> str:
-    """Build the report from the stored baseline table and the current window's counters in
-    the counter table, and write the snapshot document into ``ws`` (a folder this run
-    created); returns its path."""
+    """Build the report from the stored baseline table and the current window's counters
+    (counted over the deliveries arrived by ``now``, window filter before the aggregation),
+    and write the snapshot document into ``ws`` (a folder this run created); returns its
+    path."""
     base = stored_baseline(spark, data_dir, ws)
-    at = report_instant(deliveries(spark, data_dir), now)
-    live = _live_from_store(spark, data_dir, ws, at, window_s, defaults.TTL_S)
+    _, live, at = _inputs(spark, data_dir, now, window_s, defaults.TTL_S, baseline=base)
     supported = B.min_support_filter(base, min_total)
     results = T.trend_report(base, live, min_total, threshold, window_s)
     path = f"{ws}/snapshot"
