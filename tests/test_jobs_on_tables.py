@@ -337,3 +337,12 @@ def test_store_reports_at_an_instant(spark, sf01, tables):
         args = dict(now=r["run_at"], min_total=5, window_s=r["window_s"] or 300)
         ref.same(serving.trend_report_from_store(spark, sf01, **args).toPandas(),
                  serving.trend_report(spark, sf01, **args).toPandas(), ["subreddit"])
+
+
+def test_watermarked_counts_never_exceed_unbounded(spark, sf01, msgs):
+    got = live.stream_watermarked_counts(spark, sf01).toPandas()
+    full = ref.counters(msgs).set_index(["subreddit", "window_start"]).comment_count
+    for r in got.itertuples():
+        key = (r.subreddit, int(pd.Timestamp(r.window_start).timestamp()))
+        assert 1 <= r.comment_count <= full[key]
+    assert ((got.window_end - got.window_start) == pd.Timedelta(seconds=300)).all()
