@@ -115,3 +115,16 @@ def to_messages(records: DataFrame) -> DataFrame:
 def publish_records(comments: DataFrame, now=None, n=None) -> DataFrame:
     """Messages for the accepted rows of ``comments`` (capped at ``n`` accepted rows)."""
     return to_messages(normalize_records(capped(comments, n), now))
+
+
+def blank_key_losses(comments: DataFrame) -> DataFrame:
+    """Rows the producer accepts whose key strips to the empty string, per raw key.
+
+    They are published with an empty key and the consumer rejects empty keys, so they are
+    never counted. One partial aggregation per raw key."""
+    return (
+        accepted_rows(comments)
+        .where(T.default_key(F.col("subreddit")) == F.lit(""))
+        .groupBy(F.col("subreddit").alias("raw_subreddit"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("records"))
+    )

@@ -50,3 +50,8 @@ def publish_live_messages(spark: SparkSession, data_dir: str, now=None, n=None)
     counts = I.ingest_counts(live, n).first()
     log.info("producer: sent=%d skipped=%d", counts.sent, counts.skipped)
     return spark.read.schema(messages.schema).json(out).select("seq", "partition_key", "value")
+
+
+def blank_key_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live-slice records published with an empty key (which the consumer rejects), per raw key."""
+    return I.blank_key_losses(live_rows(spark, data_dir))

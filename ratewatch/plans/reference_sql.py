@@ -515,7 +515,17 @@ SELECT c.window_start, c.subreddit, c.est_count FROM c JOIN t ON c.window_start
 WHERE c.est_count::DOUBLE >= 0.05::DOUBLE * t.total::DOUBLE
 """
 
+BLANK_KEY_LOSSES_SQL = f"""
+WITH {_HISTORY_SLICE}
+SELECT subreddit AS raw_subreddit, count(*)::BIGINT AS records
+FROM ordered o
+WHERE pos > CAST(floor(n * 0.75::DOUBLE) AS BIGINT) AND NOT {_rejected('o')}
+  AND {_strip("CASE WHEN subreddit IS NULL OR subreddit = '' THEN 'unknown' ELSE subreddit END")} = ''
+GROUP BY subreddit
+"""
+
 BY_QUERY = {
+    "blank_key_losses": BLANK_KEY_LOSSES_SQL,
     "stream_trend_report": STREAM_TREND_REPORT_SQL,
     "trending_streaks": TRENDING_STREAKS_SQL,
     "key_variant_audit": KEY_VARIANT_AUDIT_SQL,

@@ -346,3 +346,15 @@ def test_watermarked_counts_never_exceed_unbounded(spark, sf01, msgs):
         key = (r.subreddit, int(pd.Timestamp(r.window_start).timestamp()))
         assert 1 <= r.comment_count <= full[key]
     assert ((got.window_end - got.window_start) == pd.Timedelta(seconds=300)).all()
+
+
+def test_blank_key_losses(spark, sf01, tables):
+    ordered = sorted(tables["comments"], key=lambda r: r["seq"])
+    expected = {}
+    for r in ordered[int(len(ordered) * 0.75):]:
+        if ref.lenient(r["created_utc"])[1] or ref.lenient(r["score"])[1]:
+            continue
+        if ref.default_key(r["subreddit"]) == "":
+            expected[r["subreddit"]] = expected.get(r["subreddit"], 0) + 1
+    got = {r.raw_subreddit: r.records for r in ingest.blank_key_losses(spark, sf01).collect()}
+    assert got == expected
