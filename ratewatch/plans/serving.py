@@ -65,6 +65,7 @@ def trend_report_from_store(spark: SparkSession, data_dir: str, now=None, min_to
 
 def baseline_live_join(spark: SparkSession, data_dir: str, now=None, min_total: int = defaults.MIN_TOTAL,
                        window_s: int = defaults.WINDOW_S) -> DataFrame:
+    """Well-supported baseline keys paired with their non-zero current-window count."""
     base, live, _ = _inputs(spark, data_dir, now, window_s, defaults.TTL_S)
     return T.baseline_live_join(B.min_support_filter(base, min_total), live)
 
@@ -74,26 +75,32 @@ def _report(spark, data_dir):
 
 
 def rank_by_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trend result with its rank by ratio (ties by key)."""
     return R.rank_by_ratio(_report(spark, data_dir))
 
 
 def trending_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend results whose status is TRENDING."""
     return R.trending_filter(_report(spark, data_dir))
 
 
 def trending_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trending keys with their hourly rates, ranked by ratio."""
     return R.trending_table(_report(spark, data_dir))
 
 
 def top_ratios(spark: SparkSession, data_dir: str, k: int = defaults.TOP_RATIOS) -> DataFrame:
+    """The ``k`` highest ratios of the trend report, whatever their status."""
     return R.top_ratios(_report(spark, data_dir), k)
 
 
 def rate_comparison(spark: SparkSession, data_dir: str, k: int = defaults.TOP_RATIOS) -> DataFrame:
+    """Current and baseline hourly rates of the top-ratio keys as two series."""
     return R.rate_comparison(R.top_ratios(_report(spark, data_dir), k))
 
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend results per status."""
     return R.status_distribution(_report(spark, data_dir))
 
 
@@ -107,6 +114,7 @@ def trend_summary(spark: SparkSession, data_dir: str, now=None, min_total: int =
 
 
 def trend_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trending count banded green, yellow or red."""
     return R.alert_level(trend_summary(spark, data_dir))
 
 
