@@ -29,6 +29,7 @@ def arrived_by(deliveries: DataFrame, now: Column) -> DataFrame:
 
 
 def current_window_start(now: Column, window_s: int = defaults.WINDOW_S) -> Column:
+    """Start of the window holding ``now``."""
     return window_floor(epoch_seconds(now), window_s)
 
 

@@ -16,6 +16,7 @@ INFINITE_SCORE = "infinite_score"
 
 
 def text_defaults(comments: DataFrame) -> DataFrame:
+    """``seq`` with the defaulted key, author and body."""
     return comments.select(
         "seq",
         T.default_key(F.col("subreddit")).alias("subreddit"),
@@ -45,10 +46,12 @@ def reject_reason(comments: DataFrame) -> DataFrame:
 
 
 def accepted_rows(comments: DataFrame) -> DataFrame:
+    """Rows the producer accepts (no infinite number)."""
     return reject_reason(comments).where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
 def reject_malformed(comments: DataFrame) -> DataFrame:
+    """``seq`` and ``reason`` of the rows the producer skips."""
     return reject_reason(comments).where(F.col("reject_reason").isNotNull()).select(
         "seq", F.col("reject_reason").alias("reason")
     )
@@ -70,6 +73,7 @@ def normalize_records(comments: DataFrame, now=None) -> DataFrame:
 
 
 def check_cap(n) -> int | None:
+    """A record cap as None (no cap) or a positive int; negative caps are an error."""
     if n is None or n == 0:
         return None
     if n < 0:

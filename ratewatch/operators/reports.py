@@ -22,6 +22,7 @@ def rank_by_ratio(results: DataFrame) -> DataFrame:
 
 
 def trending_filter(results: DataFrame) -> DataFrame:
+    """Results whose status is TRENDING."""
     return results.where(F.col("status") == F.lit(defaults.TRENDING))
 
 
@@ -78,6 +79,7 @@ def trend_summary(supported: DataFrame, live: DataFrame, results: DataFrame) ->
 
 
 def alert_level(summary: DataFrame) -> DataFrame:
+    """The trending count of a summary with its green/yellow/red level."""
     return summary.select("trending_count", trend_level(F.col("trending_count")).alias("level"))
 
 

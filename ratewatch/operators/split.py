@@ -31,6 +31,7 @@ class SplitPoint:
 
 
 def check_ratio(ratio: float) -> float:
+    """The split ratio as a float, which must lie in [0, 1]."""
     ratio = float(ratio)
     if not (0.0 <= ratio <= 1.0):
         raise ValueError(f"split ratio must lie in [0, 1], got {ratio}")
@@ -50,16 +51,19 @@ def split_point(comments: DataFrame, ratio: float = defaults.SPLIT_RATIO, order:
 
 
 def is_history(point: SplitPoint, order: str = "seq") -> Column:
+    """Whether a row belongs to the history slice."""
     if point.last_history_seq is None:
         return F.lit(False)
     return F.col(order) <= F.lit(point.last_history_seq)
 
 
 def history_slice(comments: DataFrame, point: SplitPoint, order: str = "seq") -> DataFrame:
+    """The history rows (a ``seq`` filter that reaches the scan)."""
     return comments.where(is_history(point, order))
 
 
 def live_slice(comments: DataFrame, point: SplitPoint, order: str = "seq") -> DataFrame:
+    """The live rows (a ``seq`` filter that reaches the scan)."""
     return comments.where(~is_history(point, order))
 
 

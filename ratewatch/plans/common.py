@@ -18,11 +18,13 @@ log = logging.getLogger("ratewatch")
 
 
 def comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comment export table (session configured first)."""
     configure(spark)
     return read_table(spark, data_dir, "comment_log")
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery table (session configured first)."""
     configure(spark)
     return read_table(spark, data_dir, "delivery_log")
 
@@ -41,6 +43,7 @@ def history_rows(spark: SparkSession, data_dir: str, ratio: float = defaults.SPL
 
 
 def live_rows(spark: SparkSession, data_dir: str, ratio: float = defaults.SPLIT_RATIO) -> DataFrame:
+    """The live slice of the ordered split."""
     c = comments(spark, data_dir)
     return S.live_slice(c, S.split_point(c, ratio))
 
@@ -68,6 +71,7 @@ def latest_arrival(deliveries_df: DataFrame) -> Column:
 
 
 def report_instant(deliveries_df: DataFrame, now=None) -> Column:
+    """``now`` as a timestamp column, defaulting to the latest arrival."""
     from ratewatch.functions.timefmt import instant
 
     return latest_arrival(deliveries_df) if now is None else instant(now)

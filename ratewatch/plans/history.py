@@ -74,6 +74,7 @@ def baseline_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def min_support_filter(spark: SparkSession, data_dir: str, min_total: int = defaults.MIN_TOTAL) -> DataFrame:
+    """Baseline keys with at least ``min_total`` historical comments."""
     return B.min_support_filter(history_baseline(spark, data_dir), min_total)
 
 

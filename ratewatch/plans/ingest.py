@@ -16,6 +16,7 @@ def lenient_int(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key, author and body of every comment with the producer's defaults applied."""
     return I.text_defaults(comments(spark, data_dir))
 
 
@@ -25,6 +26,7 @@ def normalize_records(spark: SparkSession, data_dir: str, now=None) -> DataFrame
 
 
 def reject_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments the producer skips because a number in them is infinite, with the reason."""
     return I.reject_malformed(comments(spark, data_dir))
 
 

@@ -14,21 +14,26 @@ from ratewatch.plans.common import comments, deliveries, history_baseline
 
 
 def numeric_parse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcomes of the producer's number reading per column, with example raw values."""
     return A.numeric_parse_profile(comments(spark, data_dir))
 
 
 def approx_top_keys_by_volume(spark: SparkSession, data_dir: str, k: int = defaults.TOP_KEYS) -> DataFrame:
+    """The ``k`` keys with the most comments over the whole export."""
     return K.top_keys_estimate(B.history_project(comments(spark, data_dir)), k)
 
 
 def approx_distinct_live_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct keys per live window (exact for small windows)."""
     # Copies of a delivery repeat keys already counted, so no de-duplication is needed.
     return K.distinct_keys_per_window(M.accepted_messages(deliveries(spark, data_dir), positions=False))
 
 
 def approx_window_heavy_hitters(spark: SparkSession, data_dir: str, phi: float = 0.05, eps: float = 0.005) -> DataFrame:
+    """Keys holding at least ``phi`` of a live window's messages."""
     return K.heavy_hitters_per_window(M.accepted_messages(deliveries(spark, data_dir), positions=False), phi, eps)
 
 
 def approx_baseline_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of the hourly baseline rate over well-supported keys."""
     return K.rate_quantiles(B.min_support_filter(history_baseline(spark, data_dir), defaults.MIN_TOTAL))
