@@ -15,7 +15,7 @@ from ratewatch.operators import trends as T
 from ratewatch.plans.common import (
     comments, configure, deliveries, history_baseline, log, report_instant, stored_baseline,
 )
-from ratewatch.session import new_workspace
+from ratewatch.session import new_workspace, sized_partitions, table_path
 from ratewatch.sources import stores
 from ratewatch.sources.tables import read_table, read_table_stream
 from ratewatch.streaming import counting as S
@@ -44,7 +44,8 @@ def _live_from_store(spark, data_dir, ws, at, window_s, ttl_s):
     read its unexpired counters back; the window filter reaches the table scan."""
     current = C.current_window_start(at, window_s)
     stream = read_table_stream(spark, data_dir, "delivery_log").where(F.col("arrived_at") <= at)
-    run_until_done(S.count_windows(stream, f"{ws}/counters", f"{ws}/checkpoint", window_s, ttl_s, only_window=current))
+    run_until_done(S.count_windows(stream, f"{ws}/counters", f"{ws}/checkpoint", window_s, ttl_s, only_window=current,
+                                   state_partitions=sized_partitions(spark, table_path(data_dir, "delivery_log"))))
     counters = S.read_counters(spark, f"{ws}/counters", current)
     return C.unexpired(counters, at).select("subreddit", "window_start", "comment_count")
 
@@ -165,7 +166,8 @@ def stream_trend_report(spark: SparkSession, data_dir: str, min_total: int = def
     ws = new_workspace(spark, "trend-stream")
     base = stored_baseline(spark, data_dir, ws)
     stream = read_table_stream(spark, data_dir, "delivery_log")
-    q = S.score_stream(stream, base, f"{ws}/scores", f"{ws}/checkpoint", min_total, threshold, window_s)
+    q = S.score_stream(stream, base, f"{ws}/scores", f"{ws}/checkpoint", min_total, threshold, window_s,
+                       state_partitions=sized_partitions(spark, table_path(data_dir, "delivery_log")))
     run_until_done(q)
     return S.read_scored(spark, f"{ws}/scores")
 

@@ -170,3 +170,13 @@ def test_bounded_dedupe_drops_copies_across_batches(spark, scratch):
     unique = S.read_unique_messages(spark, f"{scratch}/u")
     acc = M.accepted_only(M.validate_messages(M.decode_messages(unique)))
     assert sorted((r.subreddit, r.delivery_id) for r in acc.collect()) == [("a", 1), ("b", 1), ("c", 3)]
+
+
+def test_state_partitions_apply_to_new_checkpoints_only(spark, scratch):
+    src, ck = f"{scratch}/src", f"{scratch}/ck"
+    os.makedirs(src)
+    write_batch(src, "part-0.parquet", BATCHES[0], 1_000_000)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    run_until_done(S.count_windows(_stream(spark, src), f"{scratch}/t", ck, state_partitions=3))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert sorted(n for n in os.listdir(f"{ck}/state/0") if n.isdigit()) == ["0", "1", "2"]
