@@ -32,7 +32,7 @@ from ratewatch.llm.columns import column, columns_but, free_name
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
 _WINDOW = 8  # words in a window that counts as repeated text
-_COUNTS = ["n_words", "word_chars", "n_symbols", "n_exclaims", "n_lines", "n_dup_lines", "n_repeat_words"]
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_exclaims", "n_lines", "n_dup_lines", "n_repeat_words"]
 
 BASE_RULES = {
     "short": "n_words < 20",
@@ -45,7 +45,7 @@ STYLE_RULES = {
 }
 
 
-def _measure(texts: pa.Array) -> pa.Array:
+def measure(texts: pa.Array) -> pa.Array:
     data, offsets = w.text_bytes(texts)
     spans = w.find_spans(data, offsets, w.SPACED)
     owners = spans.owners()
@@ -72,16 +72,16 @@ def _measure(texts: pa.Array) -> pa.Array:
         np.bincount(line_owner[copied], minlength=len(texts)),
         w.totals(np.cumsum(steps[:-1]) > 0, spans.first),
     ]
-    return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in counts], _COUNTS)
+    return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in counts], COUNTS)
 
 
 def _measure_all(texts: pa.Array) -> pa.Array:
-    return w.in_slices(texts, _measure)
+    return w.in_slices(texts, measure)
 
 
 def measure_text(text: Column) -> Column:
     """A struct of counts of each whole text. A null text has no words, so all are 0."""
-    return F.arrow_udf(_measure_all, StructType([StructField(c, LongType()) for c in _COUNTS]))(text)
+    return F.arrow_udf(_measure_all, StructType([StructField(c, LongType()) for c in COUNTS]))(text)
 
 
 def _fails(rules: dict[str, str], counts: str) -> list[Column]:
