@@ -32,11 +32,11 @@ SHINGLE = 5
 _BANDS, _ROWS = 40, 4
 _SALTS = np.random.default_rng(75).integers(0, 1 << 63, (_BANDS * _ROWS, 2), np.uint64) * np.uint64(2) + np.uint64(1)
 _TILE = 4096  # documents on each side of a tile
-_LEAST_BITS, _MOST_BITS = 64, 1 << 16
+_LEAST_BITS, _MOST_BITS = 64, 1 << 18
 
 _FEATURES = StructType([
     StructField("n_shingles", LongType()), StructField("content", ArrayType(LongType())),
-    StructField("keys", ArrayType(LongType())), StructField("bits", BinaryType()),
+    StructField("keys", ArrayType(LongType())),
 ])
 
 
@@ -77,17 +77,11 @@ def _features(texts: pa.Array) -> pa.Array:
             keys[:, i // _ROWS] = w.mixed(keys[:, i // _ROWS] * np.uint64(0x9E3779B97F4A7C15) + low + np.uint64(i))
         sums[filled, 0] = np.add.reduceat(values, at)
         sums[filled, 1] = np.add.reduceat(w.mixed(values ^ np.uint64(0x5851F42D4C957F2D)), at)
-    bits = []
-    for size, start in zip(sizes.tolist(), bounds.tolist()):
-        length = min(max(1 << (2 * size).bit_length(), _LEAST_BITS), _MOST_BITS)
-        flags = np.zeros(length, bool)
-        flags[values[start:start + size] & np.uint64(length - 1)] = True
-        bits.append(np.packbits(flags).tobytes() if size else b"")
     counts = np.zeros(len(texts) + 1, np.int64)
     counts[1:][filled] = _BANDS
     return pa.StructArray.from_arrays([
         pa.array(sizes, pa.int64()), _lists(sums.ravel(), np.arange(len(texts) + 1) * 2),
-        _lists(keys.ravel(), np.cumsum(counts)), pa.array(bits, pa.binary()),
+        _lists(keys.ravel(), np.cumsum(counts)),
     ], _FEATURES.names)
 
 
@@ -108,6 +102,18 @@ def shingle_set(text: Column) -> Column:
     return F.arrow_udf(_all_sets, ArrayType(LongType()))(text)
 
 
+def _shingle_bits(sets: pa.Array) -> pa.Array:
+    """For each set, a bitmap of 8 to 16 bits a shingle, each with the bit at its remainder."""
+    bits = []
+    for values in sets:
+        hashes = values.values.to_numpy().view(np.uint64)
+        length = min(max(1 << (8 * len(hashes)).bit_length(), _LEAST_BITS), _MOST_BITS)
+        flags = np.zeros(length, bool)
+        flags[hashes & np.uint64(length - 1)] = True
+        bits.append(np.packbits(flags, bitorder="little").tobytes())
+    return pa.array(bits, pa.binary())
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets share ``percent`` of their union or more."""
     a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
@@ -162,6 +168,25 @@ def _compare(tile: pa.Table, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def _unsettled(grouped: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of ``grouped`` (key, id, first), with their component and the number of documents
+    with the key, where a key has documents in different components."""
+    placed = grouped.join(found.select(F.col("node").alias("id"), "component"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+    mixed = placed.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("documents"),
+    ).where("low < high and documents > 2").select("key", "documents")
+    return placed.join(mixed, "key")
+
+
+def _connect_more(found: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after further links."""
+    links = links.checkpoint()
+    if links.isEmpty():
+        return found
+    return connect(found.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(links))
+
+
 def _tiles(members: DataFrame, percent: int) -> DataFrame:
     """Pairs left to compare: ``members`` has key, id, n_shingles, bits, component, first (of
     its key, compared with all others already) and the number of documents with the key."""
@@ -199,22 +224,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", in
     with_first = grouped.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     compared = texts.join(grouped.select("id").distinct(), "id", "left_semi")
     sets = compared.select("id", shingle_set(F.col("text")).alias("shingles")).checkpoint()
-    links = _linked(with_first, sets, percent).checkpoint()
-    found = connect(links)
-
-    placed = grouped.join(found.select(F.col("node").alias("id"), "component"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("documents"),
-    ).where("low < high and documents > 2").select("key", "documents")
-    members = placed.join(mixed, "key").join(firsts.select("id", "n_shingles", "bits"), "id").withColumn(
-        "first", F.col("id") == F.col("first"))
+    found = connect(_linked(with_first, sets, percent).checkpoint())
+    unsettled = _unsettled(grouped, found)
+    bitmaps = sets.join(unsettled.select("id").distinct(), "id", "left_semi").select(
+        "id", F.size("shingles").cast("long").alias("n_shingles"),
+        F.arrow_udf(_shingle_bits, BinaryType())("shingles").alias("bits"))
+    members = unsettled.join(bitmaps, "id").withColumn("first", F.col("id") == F.col("first"))
     shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiles = _tiles(members, percent).groupBy(F.pmod("tile", F.lit(shards)).alias("shard"))
     pairs = tiles.applyInArrow(_compare_tiles(percent), "a long, b long").distinct()
-    more = _linked(pairs, sets, percent).checkpoint()
-    if not more.isEmpty():
-        found = connect(found.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(more))
+    found = _connect_more(found, _linked(pairs, sets, percent))
 
     place = originals.join(found.select(F.col("node").alias("original"), "component"), "original", "left").select(
         "content", F.coalesce("component", "original").alias("component"))
