@@ -219,6 +219,20 @@ def _look_up(frequent: DataFrame):
     return F.arrow_udf(look_up, _LOOKED_UP)
 
 
+def _least_count(words: DataFrame, most: int) -> int:
+    """A count that at most ``most`` words reach, from the number of words at each count. Counts
+    are cut to three digits, so there are some thousand different ones at most."""
+    unit = F.pow(F.lit(10.0), F.greatest(F.floor(F.log10("n")) - 2, F.lit(0)))
+    steps = words.groupBy((F.floor(F.col("n") / unit) * unit).cast("long").alias("n")).count().collect()
+    least = 1 << 62
+    for step in sorted(steps, key=lambda s: -s["n"]):
+        most -= step["count"]
+        if most < 0:
+            break
+        least = step["n"]
+    return least
+
+
 def score_documents(docs: DataFrame, training: Column, text: str = "text", into: str = "likelihood",
                     model: str | None = None, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """``docs`` without its text, with a struct column ``into``: ``n_tokens``, ``n_known``
@@ -243,7 +257,7 @@ def score_documents(docs: DataFrame, training: Column, text: str = "text", into:
 
     filler = free_name(docs, "none")
     kept = F.struct(*columns_but(docs, into, text), F.lit(0).alias(filler)).alias("kept")
-    frequent = scored.orderBy(F.desc("n"), "word").limit(frequent_words)
+    frequent = scored.where(F.col("n") >= _least_count(known, frequent_words))
     # Checkpointed, so that the row numbers stay the same for both uses.
     found = docs.select(kept, _look_up(frequent)(column(text)).alias("f")).select(
         "kept", "f.*", F.monotonically_increasing_id().alias("row")).checkpoint()
