@@ -239,4 +239,6 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return ranges.repartition("path", "begin").mapInArrow(read, RECORD_COLUMNS)
+    # A fixed number of tasks: by their few bytes, Spark would put all ranges into one.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(tasks, "path", "begin").mapInArrow(read, RECORD_COLUMNS)
