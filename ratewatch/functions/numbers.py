@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ratewatch.functions.text import strip_unicode
 
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INTEGER = r"^[+-]?[0-9]{1,19}$"
+_INTEGER = r"^[+-]?[0-9]+$"
 # Spellings of infinity that a float parser accepts (compared lower-cased).
 _INFINITY_WORDS = ["inf", "+inf", "-inf", "infinity", "+infinity", "-infinity"]
 _TWO_63 = 9223372036854775808.0
@@ -40,10 +40,10 @@ def parse_integer_text(c: Column) -> Column:
     """Finite decimal text truncated toward zero as ``bigint``; null for anything else
     (null, empty, blank, junk, nan, infinity, out of the 64-bit range)."""
     t = _trimmed(c)
-    exact = F.when(t.rlike(_INTEGER), t.try_cast("bigint"))
+    whole = t.rlike(_INTEGER)  # read exactly: a double would round numbers near the limits
     d = F.when(t.rlike(_DECIMAL), t.try_cast("double"))
     fits = (d >= F.lit(-_TWO_63)) & (d < F.lit(_TWO_63))
-    return F.coalesce(exact, F.when(fits, d.cast("bigint")))
+    return F.when(whole, t.try_cast("bigint")).when(fits, d.cast("bigint"))
 
 
 def history_time(c: Column) -> Column:

@@ -8,7 +8,7 @@ from ratewatch import defaults
 
 def hourly_rate(total: Column, earliest: Column, latest: Column, eps: float = defaults.HOURS_EPSILON):
     """(hours_covered, avg_comments_per_hour); the epsilon is always added."""
-    hours = (latest - earliest).cast("double") / F.lit(3600.0)
+    hours = (latest.cast("double") - earliest.cast("double")) / F.lit(3600.0)
     return hours, total.cast("double") / (hours + F.lit(float(eps)))
 
 

@@ -7,6 +7,9 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Epoch seconds from here on (about the year 294,000) don't fit a timestamp.
+LAST_SECOND = 9_200_000_000_000
+
 
 def instant(now) -> Column:
     """A timestamp column for ``now``: a datetime (naive means UTC), epoch seconds, a column,

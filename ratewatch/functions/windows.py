@@ -12,6 +12,7 @@ def window_floor(epoch: Column, window_s=defaults.WINDOW_S) -> Column:
     """``floor(epoch / window_s) * window_s``, rounding toward minus infinity; null when the
     start does not fit a signed 64-bit integer. ``window_s`` may be a number or a column."""
     ws = window_s if isinstance(window_s, Column) else F.lit(int(window_s))
-    start = F.floor(epoch.cast("double") / ws.cast("double")) * ws.cast("double")
-    fits = (start >= F.lit(-_TWO_63)) & (start < F.lit(_TWO_63))
-    return F.when(fits, start.cast("bigint"))
+    whole = F.floor(epoch)
+    fits = (whole.cast("double") >= F.lit(-_TWO_63)) & (whole.cast("double") < F.lit(_TWO_63))
+    exact = F.when(fits, whole.cast("bigint"))
+    return F.try_subtract(exact, F.pmod(exact, F.nullif(ws.cast("bigint"), F.lit(0))))

@@ -19,23 +19,11 @@ def top_keys_estimate(projected: DataFrame, k: int = defaults.TOP_KEYS) -> DataF
     return counts.orderBy(F.desc("est_count"), F.asc("subreddit")).limit(int(k))
 
 
-def distinct_keys_per_window(accepted: DataFrame, lg_k: int = 14, exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct keys per window from an HLL sketch (lg_k 14: about 0.8% standard
-    error); windows whose estimate is small are counted exactly, over their messages only."""
-    sketch = accepted.groupBy("window_start").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("subreddit", lg_k)).alias("_est")
-    )
-    small = sketch.where(F.col("_est") <= F.lit(exact_below)).select("window_start")
-    # One row per small window; the planner (with adaptive execution) picks the join strategy
-    # from its measured size.
-    exact = (
-        accepted.join(small, "window_start", "left_semi")
-        .groupBy("window_start", "subreddit").agg(F.lit(1).alias("_one"))
-        .groupBy("window_start").agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return sketch.join(exact, "window_start", "left").select(
-        "window_start", F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("est_keys")
-    )
+def distinct_keys_per_window(accepted: DataFrame) -> DataFrame:
+    """Distinct keys per window. Each task first reduces its messages to one row per window and
+    key, so one pass and little data give the exact number, whatever the size of a window."""
+    return accepted.groupBy("window_start", "subreddit").agg(F.lit(1).alias("_one")).groupBy("window_start").agg(
+        F.count(F.lit(1)).cast("double").alias("est_keys"))
 
 
 def heavy_hitters_per_window(accepted: DataFrame, phi: float = 0.05, eps: float = 0.005) -> DataFrame:

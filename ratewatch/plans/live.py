@@ -11,7 +11,8 @@ from ratewatch.operators import counters as C
 from ratewatch.operators import messages as M
 from ratewatch.functions.windows import window_floor as floor_col
 from ratewatch.plans.common import configure, deliveries, log, one_per_message, report_instant
-from ratewatch.session import new_workspace, sized_partitions, table_path
+from ratewatch.functions.timefmt import LAST_SECOND
+from ratewatch.session import new_workspace
 from ratewatch.sources.tables import read_table_stream
 from ratewatch.streaming import counting as S
 from ratewatch.streaming.sinks import run_until_done
@@ -22,11 +23,6 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table_stream(spark, data_dir, "delivery_log")
 
 
-def _state(spark: SparkSession, data_dir: str) -> int | None:
-    """State partitions for a stream started on a new checkpoint, sized to the deliveries."""
-    return sized_partitions(spark, table_path(data_dir, "delivery_log"))
-
-
 def message_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read deliveries as a stream and flatten each into one row per message."""
     ws = new_workspace(spark, "messages")
@@ -57,8 +53,7 @@ def count_live_windows(spark: SparkSession, data_dir: str, window_s: int = defau
                        ttl_s: int = defaults.TTL_S) -> DataFrame:
     """Run the counting stream over the deliveries and return the latest counters."""
     ws = new_workspace(spark, "counters")
-    q = S.count_windows(_stream(spark, data_dir), f"{ws}/counters", f"{ws}/checkpoint", window_s, ttl_s,
-                        state_partitions=_state(spark, data_dir))
+    q = S.count_windows(_stream(spark, data_dir), f"{ws}/counters", f"{ws}/checkpoint", window_s, ttl_s)
     run_until_done(q)
     for progress in q.recentProgress:
         metrics = progress.get("observedMetrics", {}).get(S.BATCH_METRICS)
@@ -72,8 +67,7 @@ def count_live_windows_exactly_once(spark: SparkSession, data_dir: str, window_s
                                     ttl_s: int = defaults.TTL_S) -> DataFrame:
     """Counters where each stream message counts once, however often its batch was delivered."""
     ws = new_workspace(spark, "unique-messages")
-    run_until_done(S.dedupe_messages(_stream(spark, data_dir), f"{ws}/messages", f"{ws}/checkpoint",
-                                     state_partitions=_state(spark, data_dir)))
+    run_until_done(S.dedupe_messages(_stream(spark, data_dir), f"{ws}/messages", f"{ws}/checkpoint"))
     unique = S.read_unique_messages(spark, f"{ws}/messages")
     accepted = M.accepted_only(M.validate_messages(M.decode_messages(unique)))
     accepted = accepted.withColumn("window_start", floor_col(F.col("epoch"), window_s)).where(
@@ -85,10 +79,14 @@ def count_live_windows_exactly_once(spark: SparkSession, data_dir: str, window_s
 def stream_window_counts(spark: SparkSession, data_dir: str, window_s: int = defaults.WINDOW_S) -> DataFrame:
     """Counts per key and tumbling window over the stream, windows as UTC time ranges."""
     counters = count_live_windows(spark, data_dir, window_s)
+
+    def instant(seconds):  # null beyond the range of timestamps
+        return F.when(F.abs(F.col("window_start")) < F.lit(LAST_SECOND), F.timestamp_seconds(seconds))
+
     return counters.select(
         "subreddit",
-        F.timestamp_seconds("window_start").alias("window_start"),
-        F.timestamp_seconds(F.col("window_start") + F.lit(int(window_s))).alias("window_end"),
+        instant(F.col("window_start")).alias("window_start"),
+        instant(F.col("window_start") + F.lit(int(window_s))).alias("window_end"),
         "comment_count",
     )
 
@@ -123,22 +121,20 @@ def stream_late_data(spark: SparkSession, data_dir: str, window_s: int = default
     return one_per_message(A.late_messages(M.accepted_messages(deliveries(spark, data_dir), window_s), window_s))
 
 
-def stream_error_isolation(spark: SparkSession, data_dir: str, lateness: str = "1 hour") -> DataFrame:
+def stream_error_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages the counting job cannot use, with the reason, set aside by a stream.
 
-    Copies of a delivery share its arrival time, so repeated rows are dropped within a
-    watermark on ``arrived_at``, which keeps the de-duplication state bounded."""
+    The stream appends every rejected message, however late its delivery, and keeps no state;
+    the copies of a repeated delivery are dropped when the messages are read."""
     ws = new_workspace(spark, "rejected")
-    stream = _stream(spark, data_dir).withWatermark("arrived_at", lateness).dropDuplicatesWithinWatermark(["delivery_id"])
-    run_until_done(S.rejected_messages(stream, f"{ws}/rejected", f"{ws}/checkpoint", state_partitions=_state(spark, data_dir)))
-    return spark.read.schema("delivery_id bigint, position bigint, reason string, data string").parquet(f"{ws}/rejected")
+    run_until_done(S.rejected_messages(_stream(spark, data_dir), f"{ws}/rejected", f"{ws}/checkpoint"))
+    return S.read_rejected(spark, f"{ws}/rejected")
 
 
 def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copies, messages and processed/counted messages of every delivered batch."""
     ws = new_workspace(spark, "batch-metrics")
-    run_until_done(S.delivery_batch_metrics(_stream(spark, data_dir), f"{ws}/metrics", f"{ws}/checkpoint",
-                                            state_partitions=_state(spark, data_dir)))
+    run_until_done(S.delivery_batch_metrics(_stream(spark, data_dir), f"{ws}/metrics", f"{ws}/checkpoint"))
     return S.read_batch_metrics(spark, f"{ws}/metrics")
 
 
@@ -146,8 +142,7 @@ def stream_watermarked_counts(spark: SparkSession, data_dir: str, lateness: str
                               window_s: int = defaults.WINDOW_S) -> DataFrame:
     """Window counts with a watermark that drops messages arriving too late and bounds state."""
     ws = new_workspace(spark, "watermarked")
-    q = S.count_windows_watermarked(_stream(spark, data_dir), f"{ws}/counts", f"{ws}/checkpoint", lateness, window_s,
-                                    state_partitions=_state(spark, data_dir))
+    q = S.count_windows_watermarked(_stream(spark, data_dir), f"{ws}/counts", f"{ws}/checkpoint", lateness, window_s)
     run_until_done(q)
     return S.read_windowed(spark, f"{ws}/counts")
 

@@ -76,32 +76,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder."""
     return _file_status(spark, path)[1]
-
-
-_BYTES_PER_PARTITION = 128 * 1024 * 1024
-
-
-def input_bytes(spark: SparkSession, path: str) -> int | None:
-    """Total size of the files under ``path``, or None when it cannot be listed."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return int(fs.getContentSummary(hpath).getLength())
-    except Exception:  # no JVM handle or no such path: leave sizing to the session
-        return None
-
-
-def sized_partitions(spark: SparkSession, path: str) -> int | None:
-    """Partitions for new state over the input at ``path``: one per 128 MB of input, at least
-    the default parallelism and at most ``spark.sql.shuffle.partitions``; None when the input
-    size is unknown."""
-    size = input_bytes(spark, path)
-    if size is None:
-        return None
-    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        floor = int(spark.sparkContext.defaultParallelism)
-    except Exception:
-        floor = 1
-    return max(1, min(ceiling, max(floor, -(-size // _BYTES_PER_PARTITION))))
