@@ -61,4 +61,5 @@ def test_one_future_epoch_leaves_others_counted(spark, scratch):
     files = [[_delivery(1, [T0, T0 * 1000, T0 * 1_000_000])], [_delivery(2, [T0], 10)], [_delivery(3, [T0], 20)]]
     query = counting.count_windows_watermarked(_stream(spark, f"{scratch}/in", files), f"{scratch}/t", f"{scratch}/c")
     counting.run_until_done(query)
-    assert [r.comment_count for r in counting.read_windowed(spark, f"{scratch}/t").collect()] == [3]
+    counts = counting.read_windowed(spark, f"{scratch}/t").select(F.unix_seconds("window_start"), "comment_count")
+    assert {r[0]: r[1] for r in counts.collect()} == {T0: 3, T0 * 1000 // 300 * 300: 1, None: 1}
