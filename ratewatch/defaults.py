@@ -16,4 +16,5 @@ LEVEL_RED = 10            # trending counts from here are red
 TRENDING = "TRENDING"
 NORMAL = "NORMAL"
 UNKNOWN = "unknown"
+DELETED = "[deleted]"
 DEFAULT_PARTITION_KEY = "default"

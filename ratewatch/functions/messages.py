@@ -55,3 +55,16 @@ def is_finite_number(field: Column, as_double: Column) -> Column:
 
 def is_nonempty_string(field: Column, as_string: Column) -> Column:
     return (F.schema_of_variant(field) == F.lit("STRING")) & (F.coalesce(F.length(as_string), F.lit(0)) > 0)
+
+
+def text_field(payload: Column, name: str) -> Column:
+    """The string ``name`` of a JSON object, exactly as written; null when absent or no string."""
+    field = F.try_variant_get(F.try_parse_json(payload), f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
+
+
+def integer_field(payload: Column, name: str) -> Column:
+    """The integer ``name`` of a JSON object; null when absent or another type."""
+    field = F.try_variant_get(F.try_parse_json(payload), f"$.{name}", "variant")
+    whole = F.schema_of_variant(field).isin("TINYINT", "SMALLINT", "INT", "BIGINT")
+    return F.when(whole, F.try_variant_get(field, "$", "bigint"))

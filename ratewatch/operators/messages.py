@@ -110,3 +110,26 @@ def accepted_messages(deliveries: DataFrame, window_s=defaults.WINDOW_S, positio
         .withColumn("window_start", window_floor(F.col("epoch"), window_s))
         .where(F.col("window_start").isNotNull())
     )
+
+
+def authored_messages(deliveries: DataFrame, window_s=defaults.WINDOW_S) -> DataFrame:
+    """Key, window and author of each accepted message. The author is null when the message
+    names nobody."""
+    accepted = accepted_only(checked_messages(deliveries, positions=False))
+    author = M.text_field(F.col("payload"), "author")
+    return accepted.select(
+        "subreddit", window_floor(F.col("epoch"), window_s).alias("window_start"),
+        F.when(~author.isin("", defaults.UNKNOWN, defaults.DELETED), author).alias("author"),
+    )
+
+
+def archived_messages(messages: DataFrame, window_s=defaults.WINDOW_S) -> DataFrame:
+    """The accepted ones of ``messages`` as typed records, for keeping."""
+    accepted = accepted_only(validate_messages(decode_messages(messages)))
+    payload = F.col("payload")
+    return accepted.where(window_floor(F.col("epoch"), window_s).isNotNull()).select(
+        "shard_id", "sequence_number", "subreddit", F.floor("epoch").cast("bigint").alias("ingested_epoch"),
+        M.text_field(payload, "ingested_at").alias("ingested_at"),
+        M.integer_field(payload, "created_utc").alias("created_utc"), M.integer_field(payload, "score").alias("score"),
+        M.text_field(payload, "author").alias("author"), M.text_field(payload, "body").alias("body"),
+    )

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from ratewatch import defaults
 
 
-def top_keys_estimate(projected: DataFrame, k: int = defaults.TOP_KEYS) -> DataFrame:
-    """The ``k`` most frequent keys with their counts.
+def top_keys_estimate(projected: DataFrame, k: int = defaults.TOP_KEYS, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent keys with estimated counts, in one pass.
 
-    Counting is a partial (map-side) aggregation, so each task keeps one counter per key it
-    has seen and spills beyond memory, and the top-k selection keeps k rows per task. The
-    counts are exact, which satisfies any overestimate bound."""
-    counts = projected.groupBy("subreddit").agg(F.count(F.lit(1)).alias("est_count"))
+    Each task keeps a sketch of at most ``tracked`` keys, however many there are. A count is never
+    too low, and too high by less than 0.03 % of all rows (exact up to ``tracked`` keys)."""
+    found = projected.agg(F.expr(f"approx_top_k(subreddit, {int(tracked)}, {int(tracked)})").alias("top"))
+    counts = found.select(F.inline("top")).select(F.col("item").alias("subreddit"), F.col("count").alias("est_count"))
     return counts.orderBy(F.desc("est_count"), F.asc("subreddit")).limit(int(k))
 
 
@@ -26,7 +26,7 @@ def distinct_keys_per_window(accepted: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("double").alias("est_keys"))
 
 
-def heavy_hitters_per_window(accepted: DataFrame, phi: float = 0.05, eps: float = 0.005) -> DataFrame:
+def heavy_hitters_per_window(accepted: DataFrame, phi: float = 0.05) -> DataFrame:
     """Keys holding at least ``phi`` of a window's messages.
 
     Per (window, key) counts come from a partial aggregation and per-window totals from a

@@ -100,3 +100,32 @@ def score_windows(counters: DataFrame, baseline: DataFrame, min_total: int = def
     return score(joined, window_s, threshold).select(
         "subreddit", "window_start", "current_5min", "current_per_hour", "baseline_per_hour", "ratio", "status"
     )
+
+
+def backtest_settings(baseline: DataFrame, held_out: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run: the windows of ``held_out`` comments that its settings score, those that they call
+    TRENDING, and the keys among these.
+
+    Comments are counted once per window length; the distinct lengths, a handful of settings, go
+    through the driver. Windows of a key with equal counts score alike, so only how many there
+    are of each count meets the settings, and equal settings are tried once."""
+    setting = ["min_total", "threshold", "window_s"]
+    params = run_parameters(runs).where(F.col("window_s") >= 1).select("run_id", *setting)
+    lengths = [row.window_s for row in params.select("window_s").distinct().collect()]
+    seconds = held_out.where(F.col("created_ts").isNotNull()).groupBy("subreddit", "created_ts").agg(
+        F.count(F.lit(1)).alias("n"))
+    sized = seconds.withColumn("window_s", F.explode(F.array(*map(F.lit, lengths)).cast("array<bigint>")))
+    windows = sized.groupBy(
+        "subreddit", "window_s", window_floor(F.col("created_ts"), F.col("window_s")).alias("window_start")
+    ).agg(F.sum("n").alias("current_5min")).where(F.col("window_start").isNotNull())
+    alike = windows.groupBy("subreddit", "window_s", "current_5min").agg(F.count(F.lit(1)).alias("windows"))
+    joined = alike.join(baseline, "subreddit").join(params.select(*setting).distinct(), "window_s").where(
+        F.col("total_comments") >= F.col("min_total"))
+    trending = F.when(F.col("status") == defaults.TRENDING, F.col("windows")).otherwise(0)
+    per_key = score(joined, F.col("window_s"), F.col("threshold")).groupBy(*setting, "subreddit").agg(
+        F.sum("windows").alias("scored"), F.sum(trending).alias("trending"))
+    figures = per_key.groupBy(*setting).agg(
+        F.sum("scored").alias("scored"), F.sum("trending").alias("trending"),
+        F.count_if(F.col("trending") > 0).alias("trending_subreddits"))
+    return params.join(figures, setting, "left").select(
+        "run_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("scored", "trending", "trending_subreddits")])

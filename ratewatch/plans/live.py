@@ -76,6 +76,13 @@ def count_live_windows_exactly_once(spark: SparkSession, data_dir: str, window_s
     return C.window_counters(accepted, ttl_s)
 
 
+def archive_live_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message that counts, once, as a typed record that outlasts the live counters."""
+    ws = new_workspace(spark, "message-archive")
+    run_until_done(S.dedupe_messages(_stream(spark, data_dir), f"{ws}/messages", f"{ws}/checkpoint"))
+    return M.archived_messages(S.read_unique_messages(spark, f"{ws}/messages"))
+
+
 def stream_window_counts(spark: SparkSession, data_dir: str, window_s: int = defaults.WINDOW_S) -> DataFrame:
     """Counts per key and tumbling window over the stream, windows as UTC time ranges."""
     counters = count_live_windows(spark, data_dir, window_s)

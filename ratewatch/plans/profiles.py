@@ -29,9 +29,9 @@ def approx_distinct_live_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.distinct_keys_per_window(M.accepted_messages(deliveries(spark, data_dir), positions=False))
 
 
-def approx_window_heavy_hitters(spark: SparkSession, data_dir: str, phi: float = 0.05, eps: float = 0.005) -> DataFrame:
+def approx_window_heavy_hitters(spark: SparkSession, data_dir: str, phi: float = 0.05) -> DataFrame:
     """Keys holding at least ``phi`` of a live window's messages."""
-    return K.heavy_hitters_per_window(M.accepted_messages(deliveries(spark, data_dir), positions=False), phi, eps)
+    return K.heavy_hitters_per_window(M.accepted_messages(deliveries(spark, data_dir), positions=False), phi)
 
 
 def approx_baseline_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,14 @@ from ratewatch.operators import counters as C
 from ratewatch.operators import messages as M
 from ratewatch.operators import reports as R
 from ratewatch.operators import trends as T
+from ratewatch.functions.timefmt import instant
 from ratewatch.plans.common import (
-    comments, configure, deliveries, history_baseline, log, report_instant, stored_baseline,
+    comments, configure, deliveries, history_baseline, live_rows, log, report_instant, stored_baseline,
 )
 from ratewatch.session import new_workspace
 from ratewatch.sources import stores
 from ratewatch.sources.tables import read_table, read_table_stream
+from ratewatch.streaming import counter_store
 from ratewatch.streaming import counting as S
 from ratewatch.streaming.sinks import run_until_done
 
@@ -40,11 +42,11 @@ def trend_report(spark: SparkSession, data_dir: str, now=None, min_total: int =
 
 def _live_from_store(spark, data_dir, ws, at, window_s, ttl_s):
     """Run the counting stream over the deliveries that arrived by ``at`` into the counter
-    table of ``ws`` (a folder this run created), keeping the current window's counters, and
-    read its unexpired counters back; the window filter reaches the table scan."""
+    table of ``ws`` (a folder this run created), and read the current window's unexpired
+    counters back; the window filter reaches the table scan."""
     current = C.current_window_start(at, window_s)
     stream = read_table_stream(spark, data_dir, "delivery_log").where(F.col("arrived_at") <= at)
-    run_until_done(S.count_windows(stream, f"{ws}/counters", f"{ws}/checkpoint", window_s, ttl_s, only_window=current))
+    run_until_done(S.count_windows(stream, f"{ws}/counters", f"{ws}/checkpoint", window_s, ttl_s))
     counters = S.read_counters(spark, f"{ws}/counters", current)
     return C.unexpired(counters, at).select("subreddit", "window_start", "comment_count")
 
@@ -63,6 +65,28 @@ def trend_report_from_store(spark: SparkSession, data_dir: str, now=None, min_to
     return T.trend_report(base, live, min_total, threshold, window_s)
 
 
+def report_on_store(spark: SparkSession, store: str, baseline: DataFrame, now, min_total: int = defaults.MIN_TOTAL,
+                    threshold: float = defaults.THRESHOLD, window_s: int = defaults.WINDOW_S) -> DataFrame:
+    """The trend report at ``now`` on the existing counter store ``store``; reads no deliveries."""
+    at = instant(now)
+    current = counter_store.read_store(spark, store).where(F.col("window_start") == C.current_window_start(at, window_s))
+    return T.trend_report(baseline, C.unexpired(current, at), min_total, threshold, window_s)
+
+
+def counter_store_compaction(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+    """Record the counters' versions over the deliveries arrived by ``now`` (default: the latest
+    arrival), then fold them into one row per unexpired counter. Logs how many communities the
+    trend report on the folded store finds trending."""
+    store = f"{new_workspace(spark, 'counter-store')}/versions"
+    at = report_instant(deliveries(spark, data_dir), now)
+    stream = read_table_stream(spark, data_dir, "delivery_log").where(F.col("arrived_at") <= at)
+    run_until_done(S.version_counters(stream, store, f"{store}-checkpoint"))
+    folded = counter_store.fold_store(spark, store, at)
+    report = report_on_store(spark, store, history_baseline(spark, data_dir), at)
+    log.info("folded counter store: %d communities trending", R.trending_filter(report).count())
+    return folded
+
+
 def baseline_live_join(spark: SparkSession, data_dir: str, now=None, min_total: int = defaults.MIN_TOTAL,
                        window_s: int = defaults.WINDOW_S) -> DataFrame:
     """Well-supported baseline keys paired with their non-zero current-window count."""
@@ -175,6 +199,19 @@ def trending_streaks(spark: SparkSession, data_dir: str, window_s: int = default
     return A.trending_streaks(stream_trend_report(spark, data_dir, window_s=window_s), window_s)
 
 
+def trend_drivers(spark: SparkSession, data_dir: str, window_s: int = defaults.WINDOW_S, **settings) -> DataFrame:
+    """How many people are behind each trending window and who wrote most; ``settings`` are
+    those of :func:`stream_trend_report`."""
+    scored = stream_trend_report(spark, data_dir, window_s=window_s, **settings)
+    return A.trend_drivers(scored, M.authored_messages(deliveries(spark, data_dir), window_s))
+
+
+def backtest_report_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each recorded report setting would have said about the comments of the live slice."""
+    held_out = B.history_project(live_rows(spark, data_dir))
+    return T.backtest_settings(history_baseline(spark, data_dir), held_out, read_table(spark, data_dir, "report_runs"))
+
+
 def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys with history only, live messages only, or both."""
     accepted = M.valid_messages(deliveries(spark, data_dir), positions=False)

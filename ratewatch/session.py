@@ -76,3 +76,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder."""
     return _file_status(spark, path)[1]
+
+
+def finished_writes(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the tables in ``folder`` whose write has finished (Spark then adds ``_SUCCESS``)."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [found.getPath().getParent().getName() for found in fs.globStatus(hpath) or []]

@@ -14,9 +14,9 @@ class VersionedSink:
     """``foreachBatch`` target writing each batch's rows under ``<path>/batch_id=<id>``.
 
     ``transform(batch_df, batch_id)`` may reshape the batch first (for example join it with a
-    static table)."""
+    static table), or return None to write nothing."""
 
-    def __init__(self, path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None,
+    def __init__(self, path: str, transform: Callable[[DataFrame, int], DataFrame | None] | None = None,
                  sort_by: list[str] | None = None):
         self.path = path.rstrip("/")
         self.transform = transform
@@ -24,6 +24,8 @@ class VersionedSink:
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         out = batch_df if self.transform is None else self.transform(batch_df, batch_id)
+        if out is None:
+            return
         if self.sort_by:
             # sorted files carry tight min/max statistics, so readers of one window skip the rest
             out = out.sortWithinPartitions(*self.sort_by)
