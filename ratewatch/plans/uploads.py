@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import math
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewatch import defaults
 from ratewatch.functions import numbers as N
 from ratewatch.operators import baseline as B
 from ratewatch.plans.common import configure, log, stored_baseline
-from ratewatch.session import new_workspace, path_exists
+from ratewatch.operators.ordinal import running_total
+from ratewatch.session import finished_writes, new_workspace
 from ratewatch.sources import stores
-from ratewatch.sources.csv_text import parse_csv_contents, parse_csv_files
+from ratewatch.sources.csv_text import numbered_csv_files, parse_csv_contents, parse_csv_files
 from ratewatch.sources.tables import read_table
 
 FIELD_COUNT = "field_count"
@@ -53,31 +58,31 @@ def read_uploaded_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     # One parse, two tables: state=usable holds the usable rows, state=quarantined the rest.
     state = F.when(F.col("quarantine").isNull(), F.lit("usable")).otherwise(F.lit("quarantined"))
     typed.withColumn("state", state).write.mode("overwrite").partitionBy("state").parquet(f"{out}/uploads")
-    return spark.read.parquet(f"{out}/uploads").select(*typed.columns)
+    return spark.read.schema(typed.schema).parquet(f"{out}/uploads").select(*typed.columns)
 
 
 def merge_uploads(spark: SparkSession, workspace: str, uploads: DataFrame) -> DataFrame:
-    """Fold usable uploaded rows into the baseline table of ``workspace`` (a folder this run
-    created, holding ``baseline``) and record the merged files in its ``merged_files`` ledger.
-
-    Files already in the ledger are skipped, so a repeated merge changes nothing. The merged
-    table replaces the baseline; rows pass through the session's checkpoint folder first
-    because the new table is computed from the old one."""
-    baseline_path, ledger_path = f"{workspace}/baseline", f"{workspace}/merged_files"
-    typed = typed_uploads(uploads)
-    if path_exists(spark, ledger_path):
-        merged_ids = spark.read.schema("file_id bigint").parquet(ledger_path)
-        typed = typed.join(merged_ids, "file_id", "left_anti")
-    new_ids = typed.select("file_id").distinct()
-    usable = typed.where(F.col("quarantine").isNull() & F.col("subreddit").isNotNull()).select(
+    """Fold usable uploaded rows into the newest baseline of ``workspace`` (at first its table
+    ``baseline``); returns the new one.
+
+    Each merge writes a new baseline, then the list of its files. Only that list makes the merge
+    count, so one that fails halfway changes nothing and can run again. Files already merged
+    aren't parsed. Run one merge at a time."""
+    merges = sorted(finished_writes(spark, f"{workspace}/merged_files"), key=lambda name: int(name.split("_")[0]))
+    path = f"{workspace}/baselines/{merges[-1]}" if merges else f"{workspace}/baseline"
+    current = stores.read_baseline(spark, path)
+    if merges:
+        merged_ids = spark.read.schema("file_id bigint").parquet(*[f"{workspace}/merged_files/{name}" for name in merges])
+        uploads = uploads.join(merged_ids, "file_id", "left_anti")
+    if uploads.select("file_id").isEmpty():
+        return current
+    usable = typed_uploads(uploads).where(F.col("quarantine").isNull() & F.col("subreddit").isNotNull()).select(
         "subreddit", N.history_time(F.col("_created_text")).alias("created_ts")
     )
-    current = stores.read_baseline(spark, baseline_path)
-    merged = B.merge_stats(current, usable).checkpoint(eager=True)
-    ids = new_ids.checkpoint(eager=True)
-    stores.write_baseline(merged, baseline_path)
-    ids.write.mode("append").parquet(ledger_path)
-    return stores.read_baseline(spark, baseline_path)
+    name = f"{len(merges) + 1}_{uuid.uuid4().hex[:12]}"
+    stores.write_baseline(B.merge_stats(current, usable), f"{workspace}/baselines/{name}")
+    uploads.select("file_id").write.parquet(f"{workspace}/merged_files/{name}")
+    return stores.read_baseline(spark, f"{workspace}/baselines/{name}")
 
 
 def merge_uploads_into_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +95,28 @@ def merge_uploads_into_baseline(spark: SparkSession, data_dir: str) -> DataFrame
     result = merge_uploads(spark, ws, files)
     log.info("upload merge: baseline now has %d keys", result.count())
     return result
+
+
+def load_csv_export(spark: SparkSession, path: str, ratio: float = defaults.SPLIT_RATIO) -> DataFrame:
+    """Load a comment export from the CSV file or folder ``path``.
+
+    Files follow one another by the number in their name, and ``seq`` counts their records from 1
+    without gaps, the same on every load. The first ``ratio`` of them are history, from which the
+    hourly baseline is built and stored. An export without records is an error."""
+    configure(spark)
+    out = new_workspace(spark, "export")
+    parse_csv_contents(numbered_csv_files(spark, path)).write.parquet(f"{out}/records")
+    records = spark.read.parquet(f"{out}/records")
+    ends = running_total(records.groupBy("file_id").agg(F.max("record_no").alias("n")), [], ["file_id"], "n", "end")
+    total = ends.agg(F.max("end")).first()[0]
+    if not total:
+        raise ValueError(f"no records in the CSV files under {path}")
+    seq = F.col("end") - F.col("n") + F.col("record_no")
+    history = F.col("seq") <= F.lit(math.floor(total * ratio))
+    records.join(ends, "file_id").select(
+        seq.alias("seq"), "file_id", "id", "subreddit", "body", "created_utc", "score", "author"
+    ).withColumn("slice", F.when(history, "history").otherwise("live")).write.parquet(f"{out}/comments")
+    loaded = spark.read.parquet(f"{out}/comments")
+    stores.write_baseline(B.hourly_baseline(B.history_project(loaded.where("slice = 'history'"))), f"{out}/baseline")
+    log.info("export: %d comments loaded into %s", total, out)
+    return loaded

@@ -15,7 +15,7 @@ standard library's CSV reader:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -27,11 +27,11 @@ WANTED_FIELDS = ("id", "subreddit", "body", "created_utc", "score", "author")
 PARSED = StructType(list(schemas.CSV_RECORDS.fields) + [StructField("header_fields", LongType(), False)])
 
 
-def _make_parser(wanted: tuple[str, ...], columns: tuple[str, ...]):
+def _make_parser(wanted: tuple[str, ...], columns: tuple[str, ...], chunk: int = 10_000):
     """Build the per-file parser and its batch driver as closures over plain values, so Spark
     ships them to Python workers by value (workers need only the standard library and pandas)."""
 
-    def parse_file(content: bytes):
+    def records(content: bytes):
         import csv
         import io
         import re
@@ -49,7 +49,6 @@ def _make_parser(wanted: tuple[str, ...], columns: tuple[str, ...]):
         reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True, strict=False)
         header = None
         width = 0
-        out = []
         record_no = 0
         for fields in reader:
             if not fields:
@@ -70,8 +69,7 @@ def _make_parser(wanted: tuple[str, ...], columns: tuple[str, ...]):
                 i = header.get(name)
                 v = fields[i] if i is not None and i < len(fields) else None
                 values.append(v if v != "" else None)
-            out.append((record_no, len(fields), values, width))
-        return out
+            yield record_no, len(fields), values, width
 
     def parse_batches(batches):
         import pandas as pd
@@ -79,14 +77,33 @@ def _make_parser(wanted: tuple[str, ...], columns: tuple[str, ...]):
         for pdf in batches:
             rows = []
             for file_id, content in zip(pdf["file_id"], pdf["content"]):
-                for record_no, n_fields, values, width in parse_file(content):
+                for record_no, n_fields, values, width in records(content):
                     rows.append([int(file_id), record_no, n_fields, *values, width])
+                    if len(rows) == chunk:
+                        yield pd.DataFrame(rows, columns=list(columns))
+                        rows = []
             yield pd.DataFrame(rows, columns=list(columns))
 
-    return parse_file, parse_batches
+    return records, parse_batches
 
 
-parse_file, _parse_batches = _make_parser(WANTED_FIELDS, tuple(f.name for f in PARSED.fields))
+_records, _parse_batches = _make_parser(WANTED_FIELDS, tuple(f.name for f in PARSED.fields))
+
+
+def parse_file(content: bytes) -> list[tuple]:
+    """Record number, field count, wanted fields and header width of each data record."""
+    return list(_records(content))
+
+
+def numbered_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_id`` and ``content`` of the CSV file or folder ``path``. The number at the end of a
+    file's name is its ``file_id`` (0 without one); two files with the same number are an error."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path).withColumn(
+        "file_id", F.coalesce(F.regexp_extract("path", r"((?:(?<=/)-)?\d+)\.csv$", 1).try_cast("bigint"), F.lit(0)))
+    twice = files.groupBy("file_id").count().where("count > 1").first()
+    if twice is not None:
+        raise ValueError(f"{twice['count']} CSV files under {path} have the number {twice.file_id}")
+    return files.select("file_id", "content")
 
 
 def parse_csv_files(files: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ lifecycle rule can remove them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,10 +23,12 @@ VERSION = "delivery_id bigint, copy int, subreddit string, window_start bigint,
 FOLDED = "subreddit string, window_start bigint, comment_count bigint, expiry_time bigint, versions bigint"
 
 
-def _newest_fold(spark: SparkSession, store: str) -> tuple[int, int]:
-    """Number of the newest finished fold and the last batch in it; (0, -1) without one."""
+def _newest_fold(spark: SparkSession, store: str) -> tuple[int, int, str | None]:
+    """Number of the newest finished fold, the last batch in it and its folder; (0, -1, None)
+    without one."""
     names = finished_writes(spark, f"{store}-folded")
-    return max((tuple(int(part) for part in name.split("_")) for name in names), default=(0, -1))
+    folds = [(*map(int, name.split("_")[:2]), f"{store}-folded/{name}") for name in names]
+    return max(folds, default=(0, -1, None))
 
 
 def last_folded_batch(spark: SparkSession, store: str) -> int:
@@ -50,9 +54,9 @@ def read_store(spark: SparkSession, store: str, before_batch: int | None = None)
         versions = versions.where(F.col("batch_id") < int(before_batch))
     columns = ["subreddit", "window_start", "comment_count", "expiry_time"]
     rows = versions.select(*columns)
-    fold, upto = _newest_fold(spark, store)
-    if fold:
-        rows = rows.unionByName(spark.read.schema(FOLDED).parquet(f"{store}-folded/{fold}_{upto}").select(*columns))
+    folded = _newest_fold(spark, store)[2]
+    if folded:
+        rows = rows.unionByName(spark.read.schema(FOLDED).parquet(folded).select(*columns))
     return rows.groupBy("subreddit", "window_start").agg(
         F.max("comment_count").alias("comment_count"), F.max("expiry_time").alias("expiry_time"),
         F.count(F.lit(1)).alias("versions"),
@@ -62,8 +66,8 @@ def read_store(spark: SparkSession, store: str, before_batch: int | None = None)
 def fold_store(spark: SparkSession, store: str, now: Column) -> DataFrame:
     """Replace the stored versions by one row per counter that is unexpired at ``now``; returns
     the store's rows. Run it between two runs of the stream, not during one."""
-    fold, upto = _newest_fold(spark, store)
+    fold, upto, _ = _newest_fold(spark, store)
     batches = [int(name.split("=")[1]) for name in finished_writes(spark, store)]
-    path = f"{store}-folded/{fold + 1}_{max([upto, *batches])}"
+    path = f"{store}-folded/{fold + 1}_{max([upto, *batches])}_{uuid.uuid4().hex[:12]}"
     unexpired(read_store(spark, store), now).sortWithinPartitions("window_start").write.parquet(path)
     return spark.read.schema(FOLDED).parquet(path)

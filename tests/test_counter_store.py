@@ -63,8 +63,9 @@ def test_unfinished_fold_is_ignored(spark, scratch):
     os.makedirs(src)
     write_batch(src, "part-0.parquet", [delivery(1, 1000, [msg("a", 600)])], 1_000_000)
     run_until_done(S.version_counters(_stream(spark, src), store, f"{scratch}/ck"))
-    os.makedirs(f"{store}-folded/1_0")
+    os.makedirs(f"{store}-folded/1_0_failed")
     assert rows(K.read_store(spark, store)) == [("a", 600, 1, 4600)]
+    assert rows(K.fold_store(spark, store, instant(1000))) == [("a", 600, 1, 4600)]
 
 
 def test_folded_store_equals_unexpired_counters(spark, sf01):

@@ -1,8 +1,15 @@
 """CSV parsing of uploaded files and CSV folder round trips (made-up rows)."""
 
+import os
+
+import pytest
+
+from ratewatch.plans import uploads
+from ratewatch.sources import stores
 from ratewatch.sources.csv_folder import read_csv_folder, write_csv_folder
 from ratewatch.sources.csv_text import parse_csv_contents, parse_file
 
+HEADER = b"id,subreddit,created_utc,score\n"
 CONTENT = (
     b"id,subreddit,body,created_utc,score,author\r\n"
     b'1,news,"two\nlines",100,5,a\r\n'
@@ -56,3 +63,46 @@ def test_each_invalid_byte_becomes_one_replacement():
 def test_lone_carriage_return_is_a_character():
     recs = parse_file(b'id,subreddit,body\r\n1,a\rb,"x\ry"\r\n2,c,d\n')
     assert [(r[0], r[1], r[2][:3]) for r in recs] == [(1, 3, ["1", "a\rb", "x\ry"]), (2, 3, ["2", "c", "d"])]
+
+
+def test_export_from_a_folder_keeps_file_and_record_order(spark, scratch):
+    for name, content in {"10": HEADER + b"z,k,5,1\n", "2": CONTENT, "3": HEADER}.items():
+        with open(f"{scratch}/{name}.csv", "wb") as out:
+            out.write(content)
+    rows = sorted(uploads.load_csv_export(spark, scratch).collect())
+    assert [(r.seq, r.file_id, r.id, r.slice) for r in rows] == [
+        *[(n, 2, str(n), "history") for n in range(1, 7)], (7, 2, "7", "live"), (8, 10, "z", "live")]
+    assert uploads.load_csv_export(spark, f"{scratch}/10.csv").count() == 1
+    with pytest.raises(ValueError):
+        uploads.load_csv_export(spark, f"{scratch}/3.csv")
+    os.link(f"{scratch}/3.csv", f"{scratch}/again-003.csv")
+    with pytest.raises(ValueError):
+        uploads.load_csv_export(spark, scratch)
+
+
+def test_long_files_come_in_several_chunks(spark):
+    content = HEADER + b"".join(b"%d,k,5,1\n" % n for n in range(25_000))
+    files = spark.createDataFrame([(1, bytearray(content))], "file_id bigint, content binary")
+    assert parse_csv_contents(files).selectExpr("count(distinct id)", "max(record_no)").first()[:] == (25_000, 25_000)
+
+
+def test_upload_merge_survives_a_failure_halfway(spark, scratch):
+    base = spark.createDataFrame([("k", 2, 0, 10, 0.0, 1.0)], "subreddit string, total_comments long, earliest_ts long, "
+                                 "latest_ts long, hours_covered double, avg_comments_per_hour double")
+    stores.write_baseline(base, f"{scratch}/baseline")
+    stores.write_baseline(base, f"{scratch}/baselines/1_failed")  # its list of files was never written
+
+    def merge(*files):
+        table = spark.createDataFrame([(n, bytearray(HEADER + rows)) for n, rows in files], "file_id bigint, content binary")
+        return [(r.subreddit, r.total_comments, r.latest_ts) for r in uploads.merge_uploads(spark, scratch, table).collect()]
+
+    first, second = (1, b"a,k,20,1\n"), (2, b"b,k,30,1\nc,k,40,1\n")
+    assert merge(first) == merge(first) == [("k", 3, 20)]
+    assert merge(first, second) == merge(second) == [("k", 5, 40)]
+
+
+def test_uploads_with_only_a_header_give_no_rows(spark, scratch):
+    files = spark.createDataFrame([(1, "a.csv", None, bytearray(HEADER))],
+                                  "file_id long, path string, uploaded_at timestamp, content binary")
+    files.write.parquet(f"{scratch}/upload_files.parquet")
+    assert uploads.read_uploaded_csv(spark, scratch).collect() == []
