@@ -46,7 +46,6 @@ def with_ordinal(df: DataFrame, order: list[Column | str], name: str = "ordinal"
 
 
 _BUCKETS = 4096
-_FINAL_ROWS = 100_000
 
 
 def value_stats(df: DataFrame, column: str):
@@ -57,45 +56,36 @@ def value_stats(df: DataFrame, column: str):
     return int(row.n), row.lo, row.hi
 
 
-def nth_value(df: DataFrame, column: str, n: int, buckets: int = _BUCKETS, final_rows: int = _FINAL_ROWS,
-              stats=None):
+def nth_value(df: DataFrame, column: str, n: int, buckets: int = _BUCKETS, stats=None):
     """The value at position ``n`` (1-based) in ascending order of the integer ``column``,
-    which must be unique; None when there are fewer than ``n`` rows.
+    which must be unique; None when there are fewer than ``n`` rows. ``stats`` are those of
+    :func:`value_stats`, if known.
 
     Distributed selection without moving rows: each pass counts the rows of the remaining
     value range per equal-width bucket (a partial aggregation that returns at most
-    ``buckets`` small rows), keeps the bucket holding position ``n`` and narrows the range.
-    Every pass reads only ``column`` and its range filter reaches the scan. Once the range
-    holds at most ``final_rows`` rows they are ordered and the answer taken. A 64-bit range
-    needs at most six passes; dense keys need one or two."""
+    ``buckets`` small rows) and narrows the range to the bucket holding position ``n``, until
+    one value is left. Every pass reads only ``column`` and its range filter reaches the scan.
+    A 64-bit range needs at most six passes; dense keys need two or three."""
     if n <= 0:
         return None
-    col = F.col(column)
-    values = df.select(col.alias("v")).where(F.col("v").isNotNull())
-    stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    if stats.n < n:
+    count, lo, hi = stats or value_stats(df, column)
+    if count < n:
         return None
-    lo, hi, rank = int(stats.lo), int(stats.hi), int(n)
-    in_range = int(stats.n)
-    while in_range > final_rows and hi > lo:
+    values, rank = df.select(F.col(column).alias("v")), int(n)
+    while hi > lo:
         width = -(-(hi - lo + 1) // buckets)
-        part = values.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
         # exact integer bucket index; the offset may exceed the 64-bit range
         bucket = F.expr(
             f"(cast(v as decimal(20,0)) - cast('{lo}' as decimal(20,0))) div cast('{width}' as decimal(20,0))"
         )
-        hist = part.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c")).collect()
-        seen = 0
+        hist = values.where(F.col("v").between(lo, hi)).groupBy(bucket.alias("b")).agg(
+            F.count(F.lit(1)).alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
         for row in sorted(hist, key=lambda r: r.b):
-            if seen + row.c >= rank:
-                rank -= seen
-                in_range = int(row.c)
-                lo, hi = lo + int(row.b) * width, min(hi, lo + (int(row.b) + 1) * width - 1)
+            if row.c >= rank:
+                lo, hi = row.lo, row.hi
                 break
-            seen += row.c
-    part = values.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-    last = part.orderBy("v").limit(rank).agg(F.max("v")).first()[0]
-    return last
+            rank -= row.c
+    return lo
 
 
 def running_total(df: DataFrame, groups: list[str], order: list[str], value: str, name: str,

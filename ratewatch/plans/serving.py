@@ -132,8 +132,9 @@ def trend_summary(spark: SparkSession, data_dir: str, now=None, min_total: int =
                   threshold: float = defaults.THRESHOLD, window_s: int = defaults.WINDOW_S) -> DataFrame:
     """Historical, live, normal and trending counts of one report."""
     base, live, _ = _inputs(spark, data_dir, now, window_s, defaults.TTL_S)
-    supported = B.min_support_filter(base, min_total)
-    results = T.trend_report(base, live, min_total, threshold, window_s)
+    # Both are counted and joined; kept as one row per community, each input is read once.
+    supported, live = B.min_support_filter(base, min_total).checkpoint(), live.checkpoint()
+    results = T.trend_report(supported, live, min_total, threshold, window_s)
     return R.trend_summary(supported, live, results)
 
 
@@ -149,7 +150,7 @@ def _write_snapshot(spark, data_dir, ws, now, min_total, threshold, window_s) ->
     path."""
     base = stored_baseline(spark, data_dir, ws)
     _, live, at = _inputs(spark, data_dir, now, window_s, defaults.TTL_S, baseline=base)
-    supported = B.min_support_filter(base, min_total)
+    supported, live = B.min_support_filter(base, min_total), live.checkpoint()  # the deliveries are read once
     results = T.trend_report(base, live, min_total, threshold, window_s)
     path = f"{ws}/snapshot"
     stores.write_snapshot(R.snapshot_document(supported, live, results, at, threshold), path)

@@ -43,8 +43,8 @@ def snapshot_rows(snapshot: DataFrame) -> DataFrame:
 
 def write_messages(messages: DataFrame, path: str, shards: int | None = None) -> None:
     """Write messages (``partition_key``, ``value``, ...) as JSON lines, replacing earlier
-    output. Messages are hash-routed by ``partition_key`` into shard files, so every key lives
-    in exactly one file and its messages sit together, in ``seq`` order when present."""
-    routed = messages.repartition(shards, "partition_key") if shards else messages.repartition("partition_key")
+    output. The messages of a key sit together, in ``seq`` order when present; those of a busy key
+    fill several files in a row."""
     order = ["partition_key"] + (["seq"] if "seq" in messages.columns else [])
+    routed = messages.repartitionByRange(shards, *order) if shards else messages.repartitionByRange(*order)
     routed.sortWithinPartitions(*order).write.mode("overwrite").json(path)

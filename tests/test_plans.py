@@ -52,3 +52,23 @@ def test_report_reads_only_message_data(spark, sf01):
     plan = physical(serving.trend_report(spark, sf01))
     scans = [line for line in plan.splitlines() if "FileScan" in line and "delivery_log" in line]
     assert scans and all("records:array<struct<kinesis:struct<data:string>>>" in line for line in scans)
+
+
+def test_a_busy_key_spans_several_message_files(spark, scratch):
+    from ratewatch.sources.stores import write_messages
+
+    messages = spark.range(20_000).selectExpr("id as seq", "if(id % 10 = 0, cast(id % 70 as string), 'busy') as partition_key",
+                                              "'x' as value")
+    write_messages(messages, f"{scratch}/messages", shards=8)
+    files = spark.read.json(f"{scratch}/messages").selectExpr("partition_key", "seq", "input_file_name() as file")
+    assert files.where("partition_key = 'busy'").select("file").distinct().count() > 3
+    spans = files.groupBy("file").agg({"partition_key": "min", "seq": "count"}).collect()
+    assert sum(r["count(seq)"] for r in spans) == 20_000
+
+
+def test_nth_value_over_the_whole_integer_range(spark):
+    from ratewatch.operators.ordinal import nth_value
+
+    numbers = [-2**63, -5, 0, 7, 8, 2**62, 2**63 - 1]
+    df = spark.createDataFrame([(v,) for v in [None, *numbers]], "v bigint")
+    assert [nth_value(df, "v", n, buckets=4) for n in range(9)] == [None, *numbers, None]

@@ -32,4 +32,4 @@ def test_selection_matches_sorting(spark, values, data):
     ordered = sorted(values)
     n = data.draw(st.integers(min_value=1, max_value=len(ordered)))
     df = spark.createDataFrame([(v,) for v in values], "v bigint")
-    assert nth_value(df, "v", n, buckets=8, final_rows=4) == ordered[n - 1]
+    assert nth_value(df, "v", n, buckets=8) == ordered[n - 1]

@@ -92,8 +92,8 @@ def test_min_support_is_inclusive(spark):
     assert [r.subreddit for r in kept] == ["big"]
 
 
-@pytest.mark.parametrize("buckets,final_rows", [(4, 10), (2, 1), (4096, 100_000)])
-def test_selection_passes_agree_with_sorting(spark, buckets, final_rows):
+@pytest.mark.parametrize("buckets", [4, 2, 4096])
+def test_selection_passes_agree_with_sorting(spark, buckets):
     rnd = random.Random(buckets)
     # clustered values: a third of all rows sit in a narrow range, the rest spread far apart
     spread = {rnd.randrange(-(2**62), 2**62) for _ in range(600)}
@@ -101,8 +101,8 @@ def test_selection_passes_agree_with_sorting(spark, buckets, final_rows):
     df = spark.createDataFrame([(v,) for v in values], "v bigint").repartition(5)
     ordered = sorted(values)
     for n in (1, 2, 300, 450, len(values)):
-        assert nth_value(df, "v", n, buckets=buckets, final_rows=final_rows) == ordered[n - 1]
-    assert nth_value(df, "v", len(values) + 1, buckets=buckets, final_rows=final_rows) is None
+        assert nth_value(df, "v", n, buckets=buckets) == ordered[n - 1]
+    assert nth_value(df, "v", len(values) + 1, buckets=buckets) is None
 
 
 def test_running_total_splits_hot_groups(spark):
