@@ -6,10 +6,17 @@ rate is shrunk towards the rate of all hosts by a beta prior fitted to the hosts
 a host with three documents isn't judged by three documents. The verdict on the host then
 decides what a failed rule means for a document:
 
-* trusted host (rate below ``trusted``): only the base rules count; odd symbols are its style.
+* trusted host (rate below ``trusted``, or below half that of the median host): only the base rules
+  count; odd symbols are its style.
 * other host: any failed rule rejects the document.
 * closed host (rate of ``closed`` or more): every document is rejected.
 
+Hosts that differ no more than by chance all get about the same rate, so none of them is trusted for
+a lucky draw. ``closed`` doesn't follow the other hosts, as it also rejects documents without a fault.
+
+Repeated lines count by their share of the words: a short line that stands at the top and bottom of
+a text doesn't spoil it.
+
 The texts are read twice (once for the hosts, once for the documents) and never shuffled; only
 one row of counts per host and task is.
 """
@@ -32,7 +39,7 @@ from ratewatch.llm.columns import column, columns_but, free_name
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
 _WINDOW = 8  # words in a window that counts as repeated text
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_exclaims", "n_lines", "n_dup_lines", "n_repeat_words"]
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_exclaims", "n_lines", "n_dup_lines", "n_dup_words", "n_repeat_words"]
 
 BASE_RULES = {
     "short": "n_words < 20",
@@ -41,7 +48,7 @@ BASE_RULES = {
 STYLE_RULES = {
     "symbols": "10 * n_symbols > n_words",
     "exclaims": "10 * n_exclaims > 3 * n_words",
-    "dup_lines": "10 * n_dup_lines > 3 * n_lines",
+    "dup_lines": "10 * n_dup_words > 3 * n_words",
 }
 
 
@@ -52,7 +59,8 @@ def measure(texts: pa.Array) -> pa.Array:
     chars = w.totals(w.SPACED[data] & ((data & 0xC0) != 0x80), offsets)
 
     lines = w.find_spans(data, offsets, w.NOT_NEWLINE)
-    filled = np.searchsorted(spans.starts, lines.ends) > np.searchsorted(spans.starts, lines.starts)
+    line_words = np.searchsorted(spans.starts, lines.ends) - np.searchsorted(spans.starts, lines.starts)
+    filled = line_words > 0
     line_owner = lines.owners()[filled]
     line_keys = w.within(w.hash_spans(data, lines.starts[filled], lines.ends[filled]), line_owner)
     _, copied = w.repeated(line_keys)
@@ -70,6 +78,7 @@ def measure(texts: pa.Array) -> pa.Array:
         w.totals(data == ord("!"), offsets),
         np.bincount(line_owner, minlength=len(texts)),
         np.bincount(line_owner[copied], minlength=len(texts)),
+        np.bincount(line_owner[copied], line_words[filled][copied], len(texts)).astype(np.int64),
         w.totals(np.cumsum(steps[:-1]) > 0, spans.first),
     ]
     return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in counts], COUNTS)
@@ -133,8 +142,10 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source", i
     more are joined by a shuffle."""
     rates = host_rates(docs, text, host)
     key, rate, counts = (free_name(docs, n) for n in ("host_key", "host_rate", "counts"))
+    of_all = rates.agg(F.count(F.lit(1)).alias("hosts"), F.percentile_approx("rate", 0.5).alias("median")).first()
+    trusted = max(trusted, (of_all.median or 0.0) / 2)
     rates = rates.select(F.struct("host").alias(key), F.col("rate").alias(rate))
-    if rates.count() <= broadcast_hosts:
+    if of_all.hosts <= broadcast_hosts:
         rates = F.broadcast(rates)
     joined = docs.withColumn(counts, measure_text(column(text))).join(
         rates, F.struct(column(host).alias("host")) == F.col(key), "left")

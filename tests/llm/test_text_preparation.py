@@ -56,6 +56,21 @@ def test_small_hosts_are_judged_with_caution(spark):
     assert abs(rates["big"] - 0.05) < 0.03 and rates["spam"] > 0.9 and rates["small"] < rates["spam"]
 
 
+def test_one_repeated_line_does_not_reject_a_text(spark):
+    title, body = "a short title", " ".join(f"w{i}" for i in range(60))
+    rows = [(1, f"{title}\n{body}\n{title}", "a"), (2, f"{body}\n{body}", "a")]
+    judged = host_quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id: (r.verdict.kept, "dup_lines" in r.verdict.failed_rules) for r in judged.collect()} == {1: (True, False), 2: (False, True)}
+
+
+def test_hosts_far_better_than_the_others_are_trusted(spark):
+    good, odd, bad = " ".join(f"w{i}" for i in range(30)), "%% $$ ## " + " ".join(f"w{i}" for i in range(30)), "too short"
+    rows = [(t, h) for h in "abcde" for t in [good] * 80 + [bad] * 19 + [odd]] + [(good, "best")] * 198 + [(odd, "best")] * 2
+    judged = host_quality.judge_documents(spark.createDataFrame(rows, "text string, source string"))
+    assert {(r.source, r.verdict.kept) for r in judged.where(F.col("text") == odd).collect()} == {
+        ("best", True), *[(h, False) for h in "abcde"]}
+
+
 @pytest.mark.parametrize("block_words", [250_000, 20])
 def test_benchmark_passages(spark, docs, block_words):
     texts = _texts()
