@@ -9,6 +9,7 @@ can reverse it. No value is its own pseudonym.
 
 from __future__ import annotations
 
+import bisect
 import datetime
 import hashlib
 import math
@@ -29,6 +30,8 @@ KEY_SETTING = "spark.ratewatch.pseudonymKey"
 _ROUNDS = 10
 _FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 _DAYS = datetime.date(2100, 1, 1).toordinal() - _FIRST_DAY
+#: Days after the 12th of a month: their dates can be read in one order only.
+_LATE_DAYS = [d for d in range(_DAYS) if datetime.date.fromordinal(d + _FIRST_DAY).day > 12]
 #: Characters that stand for each other. Letters outside these stay as they are.
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
 _HEX_ALPHABETS = ("0123456789", "abcdef")
@@ -110,16 +113,30 @@ def _card(p: Permutation, m: re.Match) -> str | None:
 
 
 def _date(p: Permutation, m: re.Match) -> str | None:
+    """Dates with slashes are read month first, others day first, and the other way round where that
+    gives no date. The latter stay among days after the 12th, so that their pseudonyms are read in
+    the same order and never equal one of the usual order."""
     parts = [int(x) for x in re.findall(r"\d+", m[0])]
-    year_first = len(m[0].split(m["sep"])[0]) == 4
-    order = (0, 1, 2) if year_first else (2, 0, 1) if m["sep"] == "/" else (2, 1, 0)
-    try:
-        day = datetime.date(*(parts[i] for i in order)).toordinal() - _FIRST_DAY
-    except ValueError:
+    month_first, day_first = (2, 0, 1), (2, 1, 0)
+    if len(m[0].split(m["sep"])[0]) == 4:
+        orders = [(0, 1, 2)]
+    else:
+        orders = [month_first, day_first] if m["sep"] == "/" else [day_first, month_first]
+    for order in orders:
+        try:
+            day = datetime.date(*(parts[i] for i in order)).toordinal() - _FIRST_DAY
+            break
+        except ValueError:
+            continue
+    else:
         return None
     if not 0 <= day < _DAYS:
         return None
-    new = datetime.date.fromordinal(p.move("date", day, _DAYS) + _FIRST_DAY)
+    if order == orders[0]:
+        day = p.move("date", day, _DAYS)
+    else:
+        day = _LATE_DAYS[p.move("late date", bisect.bisect_left(_LATE_DAYS, day), len(_LATE_DAYS))]
+    new = datetime.date.fromordinal(day + _FIRST_DAY)
     out = ["", "", ""]
     for i, (value, size) in zip(order, ((new.year, 4), (new.month, 2), (new.day, 2))):
         out[i] = f"{value:0{size}}"
@@ -148,7 +165,8 @@ def _social(p: Permutation, m: re.Match) -> str | None:
 
 
 def _phone(p: Permutation, m: re.Match) -> str:
-    return m["country"] + p.respell("phone", m["national"])
+    prefix = m["country"] or m["long"] or m["trunk"] or ""
+    return prefix + p.respell("phone", m[0][len(prefix):])
 
 
 def _email(p: Permutation, m: re.Match) -> str:
@@ -160,13 +178,30 @@ def _secret(p: Permutation, m: re.Match) -> str:
     return m["label"] + p.respell("secret", m["secret"], _HEX_ALPHABETS if hexadecimal else _ALPHABETS)
 
 
+#: Phone numbers: with a country code, in any usual grouping; without one, only in groups that plain
+#: numbers don't have. Which form a number has depends on its groups, which its pseudonym keeps.
+_PHONE = r"""(?x) (?<!\w) (?:
+    (?P<country> \+\d{1,3}[ .-]? (?:\(0\)[ ]?)? )
+    (?: \(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}                               # (415) 555-2671
+      | (?!\d{4}[.-]\d\d[.-]\d\d(?!\d) | \d\d[.-]\d\d[.-]\d{4}(?!\d))          # a date after an offset like +1
+        (?: \d{1,3}(?:[ .-]?\d\d){3,4} | \(?\d(?:\)?[ .-]?\d){6,11} ) )         # 1 23 45 67 89, 98765 43210
+  | (?<!\d[.-]) (?:
+        (?P<long> 1[ .-] )? (?:\(\d{3}\)[ ]?|\d{3}[ .-]) \d{3}[ .-]\d{4}        # (415) 555-2671, 415-555-2671
+      | \d{3}(?P<gap>[ -])\d\d(?P=gap)\d\d(?P=gap)\d\d                          # 612 34 56 78
+      | (?P<trunk> \(?0 )
+        (?: \d(?P<pair>[ .-]?)\d\d(?P=pair)\d\d(?P=pair)\d\d(?P=pair)\d\d        # 01 23 45 67 89
+          | \d{1,4}\)?[ -]\d{3,4}[ -]?(?:\d{3,4}|\d\d[ -]\d\d)                   # 020 7946 0958, 044 668 18 00
+          | \d{2,4}/[ ]?\d{6,8} )                                               # 0171/1234567
+    ) (?![.-]\d)
+) (?!\w)"""
+
 #: Kind, pattern, and what gives the pseudonym (or None for a value that fails its check).
 #: Forms are replaced one after another, in this order.
 FORMS: list[tuple[str, str, Callable]] = [
     ("email", r"(?<![\w.+-])(?P<user>[\w.+-]{1,64})(?P<host>@[\w-]+(?:\.[\w-]+)+)", _email),
     ("secret", r"(?P<label>\b(?i:token|secret|password|api[_ -]?key)\b[\"']?\s*[=:]\s*[\"']?)(?P<secret>[\w-]{16,})", _secret),
     ("card", r"(?<!\w)(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)", _card),
-    ("phone", r"(?<!\w)(?P<country>\+\d{1,3}[ .-]?)(?P<national>\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4})(?!\w)", _phone),
+    ("phone", _PHONE, _phone),
     ("ip", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)", _address),
     ("ssn", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", _social),
     ("date", r"(?<![\w./-])\d{4}(?P<sep>[-/.])\d{2}(?P=sep)\d{2}(?![\w/-]|\.\d)", _date),

@@ -171,6 +171,34 @@ def test_pseudonyms():
     assert pseudonyms.replace_all(text.upper(), p)[0].split()[0] == new.upper().split()[0]
 
 
+@pytest.mark.parametrize("kind, value", [  # all made up
+    ("date", "25/12/1980"), ("date", "12/25/1980"), ("date", "25.12.1980"), ("date", "12-25-1980"),
+    *[("phone", n) for n in (
+        "+1 (415) 555-2671", "(415) 555-2671", "415-555-2671", "1-415-555-2671", "+33 1 23 45 67 89", "+34 612 34 56 78",
+        "+91 98765 43210", "+44 (0)20 7946 0958", "612 34 56 78", "01 23 45 67 89", "0123456789", "020 7946 0958",
+        "(0171) 1234567", "0171/1234567", "044 668 18 00")],
+])
+def test_common_forms_are_replaced(kind, value):
+    new, found = pseudonyms.replace_all(f"on {value}, or", pseudonyms.Permutation(b"test key"))
+    assert found == [kind] and value not in new
+    assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"on {value}, or")
+    assert pseudonyms.replace_all(new, pseudonyms.Permutation(b"other key"))[1] == [kind]
+
+
+def test_other_numbers_stay():
+    p = pseudonyms.Permutation(b"test key")
+    for text in ("31/31/1980", "1 234 567 890", "0.123456789", "978-0-306-40615-7", "4111 1111 1111 1112", "1914-1918", "12 34 56"):
+        assert pseudonyms.replace_all(text, p) == (text, [])
+    assert pseudonyms.replace_all("+1 2024-02-29 01/02/2003 12:00", p)[1] == ["date", "date"]
+    assert pseudonyms.replace_all("191.60.21.84", p)[1] == ["ip"]
+
+
+def test_dates_in_either_order_stay_apart():
+    p = pseudonyms.Permutation(b"test key")
+    dates = [f"{a:02}/{b:02}/1980" for a in range(1, 29) for b in range(1, 29) if min(a, b) <= 12]
+    assert len({pseudonyms.replace_all(d, p)[0] for d in dates}) == len(dates)
+
+
 def test_quality_scores(spark):
     rng = random.Random(2)
     words = [f"w{i}" for i in range(300)]
