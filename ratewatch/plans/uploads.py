@@ -15,7 +15,8 @@ from ratewatch.plans.common import configure, log, stored_baseline
 from ratewatch.operators.ordinal import running_total
 from ratewatch.session import finished_writes, new_workspace
 from ratewatch.sources import stores
-from ratewatch.sources.csv_text import numbered_csv_files, parse_csv_contents, parse_csv_files
+from ratewatch.sources.csv_ranges import read_csv_files
+from ratewatch.sources.csv_text import parse_csv_contents, parse_csv_files
 from ratewatch.sources.tables import read_table
 
 FIELD_COUNT = "field_count"
@@ -105,7 +106,7 @@ def load_csv_export(spark: SparkSession, path: str, ratio: float = defaults.SPLI
     hourly baseline is built and stored. An export without records is an error."""
     configure(spark)
     out = new_workspace(spark, "export")
-    parse_csv_contents(numbered_csv_files(spark, path)).write.parquet(f"{out}/records")
+    read_csv_files(spark, path, out).write.parquet(f"{out}/records")
     records = spark.read.parquet(f"{out}/records")
     ends = running_total(records.groupBy("file_id").agg(F.max("record_no").alias("n")), [], ["file_id"], "n", "end")
     total = ends.agg(F.max("end")).first()[0]

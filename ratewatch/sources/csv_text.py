@@ -1,8 +1,7 @@
-"""Parsing raw CSV file contents held in a binary column.
+"""Parsing raw CSV contents, held in a binary column or in files.
 
-Each file is parsed in one task (a quoted field may span lines, so a file cannot be split);
-Spark spreads the files over tasks and the records come back as rows. The per-file work is the
-standard library's CSV reader:
+Contents in a column are parsed in one task each. Files in storage are parsed in ranges: see
+``ratewatch.sources.csv_ranges``. Both use the standard library's CSV reader:
 
 * every byte that is not valid UTF-8 becomes one U+FFFD;
 * a field that starts with a quote runs to the next lone quote, a doubled quote inside is one
@@ -15,7 +14,7 @@ standard library's CSV reader:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -31,7 +30,8 @@ def _make_parser(wanted: tuple[str, ...], columns: tuple[str, ...], chunk: int =
     """Build the per-file parser and its batch driver as closures over plain values, so Spark
     ships them to Python workers by value (workers need only the standard library and pandas)."""
 
-    def records(content: bytes):
+    def field_lists(content: bytes):
+        """The fields of each record that isn't an empty line, the header's too."""
         import csv
         import io
         import re
@@ -47,23 +47,22 @@ def _make_parser(wanted: tuple[str, ...], columns: tuple[str, ...], chunk: int =
             lone_cr = next(chr(c) for c in range(0xE000, 0xF900) if chr(c) not in text)
             text = re.sub("\r(?!\n)", lone_cr, text)
         reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True, strict=False)
+        for fields in reader:
+            if fields:
+                yield fields if lone_cr is None else [f.replace(lone_cr, "\r") for f in fields]
+
+    def records(content: bytes):
         header = None
         width = 0
         record_no = 0
-        for fields in reader:
-            if not fields:
-                continue
+        for fields in field_lists(content):
             if header is None:
-                if lone_cr is not None:
-                    fields = [f.replace(lone_cr, "\r") for f in fields]
                 width = len(fields)
                 header = {}
                 for i, name in enumerate(fields):
                     header.setdefault(name, i)
                 continue
             record_no += 1
-            if lone_cr is not None:
-                fields = [f.replace(lone_cr, "\r") for f in fields]
             values = []
             for name in wanted:
                 i = header.get(name)
@@ -84,10 +83,10 @@ def _make_parser(wanted: tuple[str, ...], columns: tuple[str, ...], chunk: int =
                         rows = []
             yield pd.DataFrame(rows, columns=list(columns))
 
-    return records, parse_batches
+    return field_lists, records, parse_batches
 
 
-_records, _parse_batches = _make_parser(WANTED_FIELDS, tuple(f.name for f in PARSED.fields))
+field_lists, _records, _parse_batches = _make_parser(WANTED_FIELDS, tuple(f.name for f in PARSED.fields))
 
 
 def parse_file(content: bytes) -> list[tuple]:
@@ -95,17 +94,6 @@ def parse_file(content: bytes) -> list[tuple]:
     return list(_records(content))
 
 
-def numbered_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_id`` and ``content`` of the CSV file or folder ``path``. The number at the end of a
-    file's name is its ``file_id`` (0 without one); two files with the same number are an error."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path).withColumn(
-        "file_id", F.coalesce(F.regexp_extract("path", r"((?:(?<=/)-)?\d+)\.csv$", 1).try_cast("bigint"), F.lit(0)))
-    twice = files.groupBy("file_id").count().where("count > 1").first()
-    if twice is not None:
-        raise ValueError(f"{twice['count']} CSV files under {path} have the number {twice.file_id}")
-    return files.select("file_id", "content")
-
-
 def parse_csv_files(files: DataFrame) -> DataFrame:
     """Every data record of every file (columns ``file_id``, ``content``) with its record
     number, field count, the wanted fields by header name and the header's width."""

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from ratewatch.plans import uploads
-from ratewatch.sources import stores
+from ratewatch.sources import csv_ranges, stores
 from ratewatch.sources.csv_folder import read_csv_folder, write_csv_folder
 from ratewatch.sources.csv_text import parse_csv_contents, parse_file
 
@@ -80,6 +80,19 @@ def test_export_from_a_folder_keeps_file_and_record_order(spark, scratch):
         uploads.load_csv_export(spark, scratch)
 
 
+@pytest.mark.parametrize("range_bytes", [25, 1000])
+def test_files_are_parsed_in_ranges(spark, scratch, range_bytes):
+    odd = (b'id,"sub""reddit",subreddit,body\n1,a"b,c"",d\n\n2,"x\n""\n"","\ny",k,"z"q"\n3,"' + b"long\r\n" * 30 + b'",",",\r\n'
+           b'4,bad\xff\xe2\x82,lone\rcr,"5,6\n')
+    contents = {1: CONTENT, 2: odd, 3: odd + b"open", 4: HEADER, 5: b"", 6: b'"id\n",id\n"a\nb",7'}
+    for n, content in contents.items():
+        with open(f"{scratch}/{n}.csv", "wb") as out:
+            out.write(content)
+    table = spark.createDataFrame([(n, bytearray(c)) for n, c in contents.items()], "file_id long, content binary")
+    found = csv_ranges.read_csv_files(spark, scratch, f"{scratch}/work", range_bytes).collect()
+    assert sorted(found, key=lambda r: r[:2]) == sorted(parse_csv_contents(table).collect(), key=lambda r: r[:2])
+
+
 def test_long_files_come_in_several_chunks(spark):
     content = HEADER + b"".join(b"%d,k,5,1\n" % n for n in range(25_000))
     files = spark.createDataFrame([(1, bytearray(content))], "file_id bigint, content binary")
