@@ -89,8 +89,10 @@ def _measure_all(texts: pa.Array) -> pa.Array:
 
 
 def measure_text(text: Column) -> Column:
-    """A struct of counts of each whole text. A null text has no words, so all are 0."""
-    return F.arrow_udf(_measure_all, StructType([StructField(c, LongType()) for c in COUNTS]))(text)
+    """A struct of counts of each whole text. A null text has no words, so all are 0.
+
+    Marked as non-deterministic, so that a filter on the counts doesn't measure each text again."""
+    return F.arrow_udf(_measure_all, StructType([StructField(c, LongType()) for c in COUNTS])).asNondeterministic()(text)
 
 
 def _fails(rules: dict[str, str], counts: str) -> list[Column]:
