@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewatch.llm import (
-    decontamination, host_quality, lattice_lm, near_duplicates, pseudonyms, quality_model, source_mix, token_prefixes,
+    decontamination, host_quality, importance, lattice_lm, lexical_search, line_dedup, near_duplicates, pseudonyms,
+    quality_model, source_mix, token_prefixes,
 )
 from ratewatch.session import table_path
 
@@ -82,3 +83,25 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = source_mix.mix_sources(sizes)
     return mixed.select("doc_id", "size", "mix.source_size", "mix.target",
                         (F.col("size") * F.col("mix.copies")).alias("taken"))
+
+
+def drop_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because other documents hold them, and what stays."""
+    docs = line_dedup.drop_shared_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
+    lines = docs.select("doc_id", line_dedup.split_lines(F.col("text")).alias("lines"), "keep")
+    kept = lines.select("doc_id", F.size("lines").cast("long").alias("n_lines"),
+                        line_dedup.kept_lines(F.col("lines"), F.col("keep")).alias("kept"))
+    return kept.select("doc_id", "n_lines", (F.col("n_lines") - F.size("kept")).alias("n_dropped"),
+                       F.sha2(F.array_join("kept", "\n"), 256).alias("kept_sha256"))
+
+
+def draw_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A draw of a tenth of the documents, those likelier that read more like the benchmark."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    drawn = importance.resample(docs, read(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that answer each benchmark item best."""
+    return lexical_search.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))

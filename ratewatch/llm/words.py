@@ -10,7 +10,7 @@ of about 5e-20 per pair.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -155,12 +155,18 @@ def within(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return mixed(keys + owners.astype(np.uint64) * np.uint64(0xA0761D6478BD642F))
 
 
-def in_slices(texts: pa.Array, work: Callable[[pa.Array], pa.Array]) -> pa.Array:
-    """``work`` on parts of ``texts`` of bounded size, with the results put together again."""
+def slices(texts: pa.Array, most: int | None = None) -> Iterator[tuple[int, int]]:
+    """Begin and end of parts of ``texts`` of bounded size, and of at most ``most`` texts."""
     _, offsets = text_bytes(texts)
-    parts, i = [], 0
+    i = 0
     while i < len(texts):
         j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + SLICE_BYTES, "right")) - 1)
-        parts.append(work(texts.slice(i, min(j, len(texts)) - i)))
+        j = min(j, len(texts), i + (most or len(texts)))
+        yield i, j
         i = j
+
+
+def in_slices(texts: pa.Array, work: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """``work`` on parts of ``texts`` of bounded size, with the results put together again."""
+    parts = [work(texts.slice(i, j - i)) for i, j in slices(texts)]
     return pa.concat_arrays(parts) if parts else work(texts)
