@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 _BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
 # A JSON text whose first token opens an object (JSON white space may precede it).
 _OBJECT_START = r"^[ \t\n\r]*\{"
+# A JSON string, or the text between two strings.
+_TOKENS = r'(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"]++|"'
+# The bare words that count as numbers though JSON has none of them.
+_NOT_FINITE = r"(?<![\w.+-])(?:NaN|-?Infinity)(?![\w.])"
 # Variant types of JSON numbers.
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
@@ -38,6 +42,19 @@ def base64_ok(data: Column) -> Column:
     return F.coalesce(data.rlike(_BASE64), F.lit(False))
 
 
+def parse_payload(payload: Column) -> Column:
+    """The payload as a variant; null when it is no JSON. The bare words NaN, Infinity and -Infinity
+    are read as numbers that aren't finite; inside strings they are text.
+
+    Only text that doesn't parse and holds such a word is taken apart and parsed again."""
+    def finite(token: Column) -> Column:  # a number too large for a double stands for all three
+        return F.when(token.startswith('"'), token).otherwise(F.regexp_replace(token, _NOT_FINITE, "1e999"))
+
+    tokens = F.regexp_extract_all(payload, F.lit(_TOKENS), F.lit(0))
+    again = F.try_parse_json(F.array_join(F.transform(tokens, finite), ""))
+    return F.coalesce(F.try_parse_json(payload), F.when(payload.rlike("NaN|Infinity"), again))
+
+
 def is_json_object(payload_text: Column) -> Column:
     """For text that parsed as JSON: whether it is an object."""
     return F.coalesce(payload_text.rlike(_OBJECT_START), F.lit(False))
@@ -59,12 +76,12 @@ def is_nonempty_string(field: Column, as_string: Column) -> Column:
 
 def text_field(payload: Column, name: str) -> Column:
     """The string ``name`` of a JSON object, exactly as written; null when absent or no string."""
-    field = F.try_variant_get(F.try_parse_json(payload), f"$.{name}", "variant")
+    field = F.try_variant_get(parse_payload(payload), f"$.{name}", "variant")
     return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
 
 
 def integer_field(payload: Column, name: str) -> Column:
     """The integer ``name`` of a JSON object; null when absent or another type."""
-    field = F.try_variant_get(F.try_parse_json(payload), f"$.{name}", "variant")
+    field = F.try_variant_get(parse_payload(payload), f"$.{name}", "variant")
     whole = F.schema_of_variant(field).isin("TINYINT", "SMALLINT", "INT", "BIGINT")
     return F.when(whole, F.try_variant_get(field, "$", "bigint"))

@@ -50,7 +50,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def validate_messages(decoded: DataFrame) -> DataFrame:
     """Adds ``reason`` (null when accepted), ``subreddit`` and ``epoch`` (double seconds)."""
-    parsed = decoded.withColumn("_v", F.try_parse_json("payload"))
+    parsed = decoded.withColumn("_v", M.parse_payload(F.col("payload")))
     parsed = parsed.withColumn("_ev", F.try_variant_get("_v", "$.ingested_epoch", "variant")).withColumn(
         "_kv", F.try_variant_get("_v", "$.subreddit", "variant")
     )

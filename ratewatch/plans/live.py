@@ -13,8 +13,9 @@ from ratewatch.functions.windows import window_floor as floor_col
 from ratewatch.plans.common import configure, deliveries, log, one_per_message, report_instant
 from ratewatch.functions.timefmt import LAST_SECOND
 from ratewatch.session import new_workspace
-from ratewatch.sources.tables import read_table_stream
+from ratewatch.sources.tables import read_folder_stream, read_table_stream
 from ratewatch.streaming import counting as S
+from ratewatch.streaming.remembered import count_remembering, read_remembered
 from ratewatch.streaming.sinks import run_until_done
 
 
@@ -76,6 +77,17 @@ def count_live_windows_exactly_once(spark: SparkSession, data_dir: str, window_s
     return C.window_counters(accepted, ttl_s)
 
 
+def count_resent_messages(spark: SparkSession, folder: str, remember_s: int = defaults.TTL_S,
+                          window_s: int = defaults.WINDOW_S, ttl_s: int = defaults.TTL_S) -> DataFrame:
+    """Counters over the delivery files in ``folder``, each message once though its batch may be sent
+    again; a message is remembered for ``remember_s`` seconds after its last arrival."""
+    configure(spark)
+    ws = new_workspace(spark, "resent-messages")
+    stream = read_folder_stream(spark, folder, "delivery_log", max_files_per_trigger=1)
+    run_until_done(count_remembering(stream, f"{ws}/increments", f"{ws}/checkpoint", remember_s, window_s))
+    return read_remembered(spark, f"{ws}/increments", ttl_s)
+
+
 def archive_live_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message that counts, once, as a typed record that outlasts the live counters."""
     ws = new_workspace(spark, "message-archive")

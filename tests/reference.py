@@ -90,7 +90,7 @@ def check_message(data, arrived_s):
     except UnicodeDecodeError:
         return None, None, "bad_utf8"
     try:
-        v = json.loads(text, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+        v = json.loads(text)  # reads the bare words NaN and Infinity as numbers
     except (ValueError, binascii.Error):
         return None, None, "bad_json"
     if not isinstance(v, dict):

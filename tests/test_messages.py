@@ -12,6 +12,14 @@ CASES = [
     (b64({"subreddit": "a", "ingested_epoch": "600"}), (None, None, "bad_epoch")),
     (b64({"subreddit": "a", "ingested_epoch": True}), (None, None, "bad_epoch")),
     (b64('{"subreddit": "a", "ingested_epoch": 1e999}'), (None, None, "bad_epoch")),
+    (b64('{"subreddit": "a", "ingested_epoch": NaN}'), (None, None, "bad_epoch")),
+    (b64('{"subreddit": "a", "ingested_epoch": -Infinity}'), (None, None, "bad_epoch")),
+    (b64('{"subreddit": "a, NaN", "ingested_epoch": 600, "score": NaN}'), ("a, NaN", 600.0, None)),
+    (b64('{"subreddit": "\\" NaN :", "ingested_epoch": 600, "body": "Infinity \\\\", "score": [Infinity,-Infinity]}'), ('" NaN :', 600.0, None)),
+    (b64("NaN"), (None, None, "not_object")),
+    (b64('{"subreddit": -NaN}'), (None, None, "bad_json")),
+    (b64('{"subreddit": 1NaN}'), (None, None, "bad_json")),
+    (b64('{"body": "no end, NaN'), (None, None, "bad_json")),
     (b64({"subreddit": None, "ingested_epoch": 1}), (None, None, "bad_key")),
     (b64({"subreddit": "", "ingested_epoch": 1}), (None, None, "bad_key")),
     (b64({"subreddit": 5, "ingested_epoch": 1}), (None, None, "bad_key")),
