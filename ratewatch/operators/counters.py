@@ -38,16 +38,6 @@ def unexpired(counters: DataFrame, now: Column) -> DataFrame:
     return counters.where(F.col("expiry_time").cast("double") > epoch_seconds(now))
 
 
-def current_window_counts(accepted_by_now: DataFrame, now: Column, window_s: int = defaults.WINDOW_S,
-                          ttl_s: int = defaults.TTL_S) -> DataFrame:
-    """Each key's unexpired count in the window holding ``now``.
-
-    ``accepted_by_now`` are the accepted messages of deliveries arrived by ``now``; the window
-    filter is applied before counting, so only that window's messages are aggregated."""
-    in_window = accepted_by_now.where(F.col("window_start") == current_window_start(now, window_s))
-    return unexpired(window_counters(in_window, ttl_s), now).select("subreddit", "window_start", "comment_count")
-
-
 def first_copy_per_identity(messages: DataFrame) -> DataFrame:
     """Of the messages sharing (shard_id, sequence_number), the one in the earliest-arriving
     delivery (ties: smaller delivery_id, then earlier position)."""

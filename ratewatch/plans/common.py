@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import threading
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +12,14 @@ from pyspark.sql import functions as F
 from ratewatch import defaults
 from ratewatch.operators import baseline as B
 from ratewatch.operators import split as S
-from ratewatch.session import configure
+from ratewatch.session import checkpoint_root, configure
 from ratewatch.sources import stores
-from ratewatch.sources.tables import read_table
+from ratewatch.sources.tables import read_table, read_table_stream
+from ratewatch.streaming.sinks import run_until_done
+from ratewatch.streaming.window_table import add_increments
 
 log = logging.getLogger("ratewatch")
+_CATCHING_UP = threading.Lock()
 
 
 def comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +80,17 @@ def report_instant(deliveries_df: DataFrame, now=None) -> Column:
     from ratewatch.functions.timefmt import instant
 
     return latest_arrival(deliveries_df) if now is None else instant(now)
+
+
+def live_counters(spark: SparkSession, data_dir: str, window_s: int = defaults.WINDOW_S) -> str:
+    """The live counter table over the deliveries of ``data_dir``, brought up to date; returns its path.
+
+    An application keeps one such table for each folder and window length, and a call adds only what
+    was delivered since the last one. Deliveries are only ever added to a folder, never replaced."""
+    configure(spark)
+    name = hashlib.sha256(f"{data_dir} {int(window_s)}".encode()).hexdigest()[:16]
+    table = f"{checkpoint_root(spark)}/ratewatch/live-counters-{spark.conf.get('spark.app.id', 'shared')}-{name}"
+    with _CATCHING_UP:  # two queries can't write to one checkpoint
+        stream = read_table_stream(spark, data_dir, "delivery_log")
+        run_until_done(add_increments(stream, table, f"{table}-checkpoint", window_s))
+    return table

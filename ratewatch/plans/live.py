@@ -10,13 +10,14 @@ from ratewatch.operators import audits as A
 from ratewatch.operators import counters as C
 from ratewatch.operators import messages as M
 from ratewatch.functions.windows import window_floor as floor_col
-from ratewatch.plans.common import configure, deliveries, log, one_per_message, report_instant
+from ratewatch.plans.common import configure, deliveries, live_counters, log, one_per_message, report_instant
 from ratewatch.functions.timefmt import LAST_SECOND
 from ratewatch.session import new_workspace
 from ratewatch.sources.tables import read_folder_stream, read_table_stream
 from ratewatch.streaming import counting as S
 from ratewatch.streaming.remembered import count_remembering, read_remembered
 from ratewatch.streaming.sinks import run_until_done
+from ratewatch.streaming.window_table import counters_at
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,19 +121,16 @@ def stream_counter_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def counter_ttl(spark: SparkSession, data_dir: str, now=None, window_s: int = defaults.WINDOW_S,
                 ttl_s: int = defaults.TTL_S) -> DataFrame:
     """Counters still unexpired at ``now`` (default: the latest arrival), in all windows."""
-    d = deliveries(spark, data_dir)
-    at = report_instant(d, now)
-    counters = C.window_counters(M.accepted_messages(C.arrived_by(d, at), window_s, positions=False), ttl_s)
-    return C.unexpired(counters, at)
+    at = report_instant(deliveries(spark, data_dir), now)
+    return counters_at(spark, live_counters(spark, data_dir, window_s), at, ttl_s=ttl_s)
 
 
 def current_window_counts(spark: SparkSession, data_dir: str, now=None, window_s: int = defaults.WINDOW_S,
                           ttl_s: int = defaults.TTL_S) -> DataFrame:
     """Each key's count in the window holding ``now``, as the store holds it then."""
-    d = deliveries(spark, data_dir)
-    at = report_instant(d, now)
-    accepted = M.accepted_messages(C.arrived_by(d, at), window_s, positions=False)
-    return C.current_window_counts(accepted, at, window_s, ttl_s)
+    at = report_instant(deliveries(spark, data_dir), now)
+    current = C.current_window_start(at, window_s)
+    return counters_at(spark, live_counters(spark, data_dir, window_s), at, current, ttl_s).drop("expiry_time")
 
 
 def stream_late_data(spark: SparkSession, data_dir: str, window_s: int = defaults.WINDOW_S) -> DataFrame:

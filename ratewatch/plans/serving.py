@@ -14,7 +14,7 @@ from ratewatch.operators import reports as R
 from ratewatch.operators import trends as T
 from ratewatch.functions.timefmt import instant
 from ratewatch.plans.common import (
-    comments, configure, deliveries, history_baseline, live_rows, log, report_instant, stored_baseline,
+    comments, configure, deliveries, history_baseline, live_counters, live_rows, log, report_instant, stored_baseline,
 )
 from ratewatch.session import new_workspace
 from ratewatch.sources import stores
@@ -22,12 +22,12 @@ from ratewatch.sources.tables import read_table, read_table_stream
 from ratewatch.streaming import counter_store
 from ratewatch.streaming import counting as S
 from ratewatch.streaming.sinks import run_until_done
+from ratewatch.streaming.window_table import counters_at
 
 
 def _inputs(spark, data_dir, now, window_s, ttl_s, baseline=None):
-    d = deliveries(spark, data_dir)
-    at = report_instant(d, now)
-    live = C.current_window_counts(M.accepted_messages(C.arrived_by(d, at), window_s, positions=False), at, window_s, ttl_s)
+    at = report_instant(deliveries(spark, data_dir), now)
+    live = counters_at(spark, live_counters(spark, data_dir, window_s), at, C.current_window_start(at, window_s), ttl_s)
     base = history_baseline(spark, data_dir) if baseline is None else baseline
     return base, live, at
 
@@ -35,7 +35,9 @@ def _inputs(spark, data_dir, now, window_s, ttl_s, baseline=None):
 def trend_report(spark: SparkSession, data_dir: str, now=None, min_total: int = defaults.MIN_TOTAL,
                  threshold: float = defaults.THRESHOLD, window_s: int = defaults.WINDOW_S,
                  ttl_s: int = defaults.TTL_S) -> DataFrame:
-    """Keys whose current-window rate is high against their history, TRENDING or NORMAL."""
+    """Keys whose current-window rate is high against their history, TRENDING or NORMAL.
+
+    Reads the current window's part of the live counter table, which is brought up to date first."""
     base, live, _ = _inputs(spark, data_dir, now, window_s, ttl_s)
     return T.trend_report(base, live, min_total, threshold, window_s)
 
@@ -144,13 +146,12 @@ def trend_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_snapshot(spark, data_dir, ws, now, min_total, threshold, window_s) -> str:
-    """Build the report from the stored baseline table and the current window's counters
-    (counted over the deliveries arrived by ``now``, window filter before the aggregation),
+    """Build the report from the stored baseline table and the current window's counters,
     and write the snapshot document into ``ws`` (a folder this run created); returns its
     path."""
     base = stored_baseline(spark, data_dir, ws)
     _, live, at = _inputs(spark, data_dir, now, window_s, defaults.TTL_S, baseline=base)
-    supported, live = B.min_support_filter(base, min_total), live.checkpoint()  # the deliveries are read once
+    supported, live = B.min_support_filter(base, min_total), live.checkpoint()  # counted and joined
     results = T.trend_report(base, live, min_total, threshold, window_s)
     path = f"{ws}/snapshot"
     stores.write_snapshot(R.snapshot_document(supported, live, results, at, threshold), path)
