@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ratewatch import defaults
 from ratewatch.functions.timefmt import epoch_seconds, epoch_seconds_floor
 from ratewatch.functions.windows import window_floor
-from ratewatch.operators.ordinal import running_total
 
 
 def window_counters(accepted: DataFrame, ttl_s: int = defaults.TTL_S) -> DataFrame:
@@ -46,28 +45,3 @@ def first_copy_per_identity(messages: DataFrame) -> DataFrame:
         F.min_by(F.struct(*fields), F.struct("arrived_at", "delivery_id", "position")).alias("m")
     )
     return best.select("shard_id", "sequence_number", *[F.col(f"m.{c}").alias(c) for c in fields])
-
-
-def counter_versions(accepted: DataFrame, deliveries: DataFrame, ttl_s: int = defaults.TTL_S) -> DataFrame:
-    """Every version of every counter when delivery rows are applied one at a time in order of
-    (arrived_at, delivery_id), the copies of a repeated row one after another.
-
-    One row per (delivery_id, copy, subreddit, window_start) a row changed, with the running
-    count just after it and the expiry stamped by that write."""
-    copies = deliveries.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("copies"))
-    per_delivery = accepted.groupBy("delivery_id", "arrived_at", "subreddit", "window_start").agg(
-        F.count(F.lit(1)).alias("occurrences")
-    )
-    # Each copy of a row holds the same messages, so one copy adds occurrences / copies.
-    expanded = per_delivery.join(copies, "delivery_id").select(
-        "delivery_id", "arrived_at", "subreddit", "window_start",
-        (F.col("occurrences") / F.col("copies")).cast("bigint").alias("added"),
-        F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"),
-    )
-    # A counter's running total, spread over many tasks when one counter is hot.
-    totals = running_total(expanded, ["subreddit", "window_start"], ["arrived_at", "delivery_id", "copy"],
-                           "added", "comment_count")
-    return totals.select(
-        "delivery_id", F.col("copy").cast("int").alias("copy"), "subreddit", "window_start", "comment_count",
-        (epoch_seconds_floor(F.col("arrived_at")) + F.lit(int(ttl_s))).alias("expiry_time"),
-    )

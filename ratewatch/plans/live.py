@@ -15,6 +15,7 @@ from ratewatch.functions.timefmt import LAST_SECOND
 from ratewatch.session import new_workspace
 from ratewatch.sources.tables import read_folder_stream, read_table_stream
 from ratewatch.streaming import counting as S
+from ratewatch.streaming import running_totals
 from ratewatch.streaming.remembered import count_remembering, read_remembered
 from ratewatch.streaming.sinks import run_until_done
 from ratewatch.streaming.window_table import counters_at
@@ -97,8 +98,12 @@ def archive_live_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str, window_s: int = defaults.WINDOW_S) -> DataFrame:
-    """Counts per key and tumbling window over the stream, windows as UTC time ranges."""
-    counters = count_live_windows(spark, data_dir, window_s)
+    """Counts per key and tumbling window over the stream, windows as UTC time ranges.
+
+    Reads the counts from the state of the stream, where open windows can be seen at any moment."""
+    ws = new_workspace(spark, "open-windows")
+    run_until_done(S.count_windows(_stream(spark, data_dir), f"{ws}/counters", f"{ws}/checkpoint", window_s))
+    counters = S.open_windows(spark, f"{ws}/checkpoint")
 
     def instant(seconds):  # null beyond the range of timestamps
         return F.when(F.abs(F.col("window_start")) < F.lit(LAST_SECOND), F.timestamp_seconds(seconds))
@@ -114,8 +119,8 @@ def stream_window_counts(spark: SparkSession, data_dir: str, window_s: int = def
 def stream_counter_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every live counter as delivery rows are applied."""
     ws = new_workspace(spark, "counter-versions")
-    run_until_done(S.version_counters(_stream(spark, data_dir), f"{ws}/versions", f"{ws}/checkpoint"))
-    return S.read_counter_versions(spark, f"{ws}/versions")
+    run_until_done(running_totals.version_counters(_stream(spark, data_dir), f"{ws}/versions", f"{ws}/checkpoint"))
+    return running_totals.read_counter_versions(spark, f"{ws}/versions")
 
 
 def counter_ttl(spark: SparkSession, data_dir: str, now=None, window_s: int = defaults.WINDOW_S,

@@ -21,6 +21,7 @@ from ratewatch.sources import stores
 from ratewatch.sources.tables import read_table, read_table_stream
 from ratewatch.streaming import counter_store
 from ratewatch.streaming import counting as S
+from ratewatch.streaming import running_totals
 from ratewatch.streaming.sinks import run_until_done
 from ratewatch.streaming.window_table import counters_at
 
@@ -82,7 +83,7 @@ def counter_store_compaction(spark: SparkSession, data_dir: str, now=None) -> Da
     store = f"{new_workspace(spark, 'counter-store')}/versions"
     at = report_instant(deliveries(spark, data_dir), now)
     stream = read_table_stream(spark, data_dir, "delivery_log").where(F.col("arrived_at") <= at)
-    run_until_done(S.version_counters(stream, store, f"{store}-checkpoint"))
+    run_until_done(running_totals.version_counters(stream, store, f"{store}-checkpoint", forget=True))
     folded = counter_store.fold_store(spark, store, at)
     report = report_on_store(spark, store, history_baseline(spark, data_dir), at)
     log.info("folded counter store: %d communities trending", R.trending_filter(report).count())

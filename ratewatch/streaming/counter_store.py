@@ -19,7 +19,7 @@ from ratewatch.operators.counters import unexpired
 from ratewatch.session import finished_writes
 from ratewatch.streaming.sinks import read_versions
 
-VERSION = "delivery_id bigint, copy int, subreddit string, window_start bigint, comment_count bigint, expiry_time bigint"
+VERSION = "delivery_id bigint, copy int, subreddit string, window_start bigint, comment_count bigint, expiry_time bigint, added bigint"
 FOLDED = "subreddit string, window_start bigint, comment_count bigint, expiry_time bigint, versions bigint"
 
 
@@ -44,21 +44,17 @@ def versions_since_fold(spark: SparkSession, store: str) -> DataFrame:
     return versions.where(F.col("batch_id") > last_folded_batch(spark, store))
 
 
-def read_store(spark: SparkSession, store: str, before_batch: int | None = None) -> DataFrame:
+def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The current row of each counter, and of how many stored rows it is the sum (``versions``).
 
-    Counts and expiry times only grow, so the largest are the last. ``before_batch`` leaves out
-    the versions of that micro-batch and later ones."""
-    versions = versions_since_fold(spark, store)
-    if before_batch is not None:
-        versions = versions.where(F.col("batch_id") < int(before_batch))
+    A counter is the sum of what was added since the last fold and what that fold kept."""
     columns = ["subreddit", "window_start", "comment_count", "expiry_time"]
-    rows = versions.select(*columns)
+    rows = versions_since_fold(spark, store).withColumn("comment_count", F.col("added")).select(*columns)
     folded = _newest_fold(spark, store)[2]
     if folded:
         rows = rows.unionByName(spark.read.schema(FOLDED).parquet(folded).select(*columns))
     return rows.groupBy("subreddit", "window_start").agg(
-        F.max("comment_count").alias("comment_count"), F.max("expiry_time").alias("expiry_time"),
+        F.sum("comment_count").alias("comment_count"), F.max("expiry_time").alias("expiry_time"),
         F.count(F.lit(1)).alias("versions"),
     )
 

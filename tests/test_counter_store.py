@@ -11,6 +11,7 @@ from ratewatch.operators import messages as M
 from ratewatch.plans import live, serving
 from ratewatch.streaming import counter_store as K
 from ratewatch.streaming import counting as S
+from ratewatch.streaming import running_totals
 from ratewatch.streaming.sinks import run_until_done
 from tests.helpers import delivery
 from tests.test_streaming import _stream, msg, write_batch
@@ -25,7 +26,7 @@ def test_fold_keeps_counts_and_the_stream_goes_on(spark, scratch):
     os.makedirs(src)
 
     def run():
-        run_until_done(S.version_counters(_stream(spark, src), store, ck))
+        run_until_done(running_totals.version_counters(_stream(spark, src), store, ck))
 
     first = delivery(1, 1000, [msg("a", 600), msg("old", 10)])
     write_batch(src, "part-0.parquet", [first, first], 1_000_000)
@@ -62,7 +63,7 @@ def test_unfinished_fold_is_ignored(spark, scratch):
     src, store = f"{scratch}/src", f"{scratch}/store"
     os.makedirs(src)
     write_batch(src, "part-0.parquet", [delivery(1, 1000, [msg("a", 600)])], 1_000_000)
-    run_until_done(S.version_counters(_stream(spark, src), store, f"{scratch}/ck"))
+    run_until_done(running_totals.version_counters(_stream(spark, src), store, f"{scratch}/ck"))
     os.makedirs(f"{store}-folded/1_0_failed")
     assert rows(K.read_store(spark, store)) == [("a", 600, 1, 4600)]
     assert rows(K.fold_store(spark, store, instant(1000))) == [("a", 600, 1, 4600)]

@@ -10,7 +10,7 @@ from ratewatch import schemas
 from ratewatch.functions.numbers import parse_integer_text
 from ratewatch.functions.scoring import hourly_rate
 from ratewatch.functions.windows import window_floor
-from ratewatch.streaming import counting
+from ratewatch.streaming import counting, running_totals
 
 T0 = 1_707_091_200  # start of a five-minute window
 
@@ -45,8 +45,8 @@ def test_wide_span_and_large_epoch(spark):
 def test_counter_versions_over_micro_batches(spark, scratch):
     hot = [_delivery(i, [T0] * 10) for i in range(40)]
     stream = _stream(spark, f"{scratch}/in", [hot, [_delivery(50, [T0])], [hot[0]]])
-    counting.run_until_done(counting.version_counters(stream, f"{scratch}/t", f"{scratch}/c"))
-    rows = counting.read_counter_versions(spark, f"{scratch}/t").collect()
+    counting.run_until_done(running_totals.version_counters(stream, f"{scratch}/t", f"{scratch}/c"))
+    rows = running_totals.read_counter_versions(spark, f"{scratch}/t").collect()
     assert max(r.comment_count for r in rows) == 411
     assert len({(r.delivery_id, r.copy) for r in rows}) == len(rows) == 42
 

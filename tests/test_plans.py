@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from ratewatch.operators import baseline as B
-from ratewatch.plans import history, serving
+from ratewatch.plans import history, live, serving
 from ratewatch.sources import stores
 from ratewatch.streaming import counting as S
 
@@ -11,7 +11,11 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
 
 
 def physical(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "1000")  # long filters in full
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        df.sparkSession.conf.unset("spark.sql.maxMetadataStringLength")
 
 
 def test_report_plan_has_no_python_and_prunes_history(spark, sf01):
@@ -48,8 +52,8 @@ def test_split_columns_are_pruned(spark, sf01):
     assert "ReadSchema: struct<seq:bigint>" in scan
 
 
-def test_report_reads_only_message_data(spark, sf01):
-    plan = physical(serving.trend_report(spark, sf01))
+def test_counts_read_only_message_data(spark, sf01):
+    plan = physical(live.late_counter_revisions(spark, sf01))
     scans = [line for line in plan.splitlines() if "FileScan" in line and "delivery_log" in line]
     assert scans and all("records:array<struct<kinesis:struct<data:string>>>" in line for line in scans)
 

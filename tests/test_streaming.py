@@ -11,6 +11,7 @@ from ratewatch.operators import messages as M
 from ratewatch.functions.timefmt import instant
 from ratewatch.sources.tables import read_folder_stream
 from ratewatch.streaming import counting as S
+from ratewatch.streaming import running_totals
 from ratewatch.streaming.sinks import run_until_done
 from tests.helpers import b64, delivery
 
@@ -103,8 +104,8 @@ def test_counter_versions_and_expiry(spark, scratch):
     os.makedirs(src)
     rows = [delivery(1, 1000, [msg("a", 600)]), delivery(2, 1200, [msg("a", 610), msg("a", 620)])]
     write_batch(src, "part-0.parquet", rows + [rows[0]], 1_000_000)
-    run_until_done(S.version_counters(_stream(spark, src), f"{scratch}/v", f"{scratch}/ck"))
-    got = sorted((r.delivery_id, r.copy, r.comment_count, r.expiry_time) for r in S.read_counter_versions(spark, f"{scratch}/v").collect())
+    run_until_done(running_totals.version_counters(_stream(spark, src), f"{scratch}/v", f"{scratch}/ck"))
+    got = sorted((r.delivery_id, r.copy, r.comment_count, r.expiry_time) for r in running_totals.read_counter_versions(spark, f"{scratch}/v").collect())
     assert got == [(1, 1, 1, 4600), (1, 2, 2, 4600), (2, 1, 4, 4800)]
     d = spark.read.schema(schemas.DELIVERY_LOG).parquet(src)
     counters = C.window_counters(M.accepted_messages(d))
