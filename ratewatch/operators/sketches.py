@@ -1,5 +1,5 @@
-"""Estimates in bounded memory: top keys, distinct keys per window, heavy hitters per window
-and quantiles of the baseline rate."""
+"""Estimates in bounded memory: top keys, daily summaries of them that can be put together, distinct
+keys per window, heavy hitters per window and quantiles of the baseline rate."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewatch import defaults
+from ratewatch.functions.windows import window_floor
 
+DAY_S = 86_400
 
 def top_keys_estimate(projected: DataFrame, k: int = defaults.TOP_KEYS, tracked: int = 10_000) -> DataFrame:
     """The ``k`` most frequent keys with estimated counts, in one pass.
@@ -19,6 +21,36 @@ def top_keys_estimate(projected: DataFrame, k: int = defaults.TOP_KEYS, tracked:
     return counts.orderBy(F.desc("est_count"), F.asc("subreddit")).limit(int(k))
 
 
+def daily_summaries(projected: DataFrame, tracked: int = 10_000) -> DataFrame:
+    """One row per ``day`` with any comment: a ``summary`` of at most ``tracked`` keys.
+
+    Summaries can be put together in any way. A count taken from them is off by less than 0.03 % of
+    the comments that they cover."""
+    dated = projected.where("created_ts is not null").withColumn("day", window_floor(F.col("created_ts"), DAY_S))
+    return dated.where("day is not null").groupBy("day").agg(
+        F.expr(f"approx_top_k_accumulate(subreddit, {int(tracked)})").alias("summary"))
+
+
+def _top_of(summaries: DataFrame, by: list[str], k: int, tracked: int) -> DataFrame:
+    merged = summaries.groupBy(*by).agg(F.expr(f"approx_top_k_combine(summary, {int(tracked)})").alias("merged"))
+    found = merged.select(*by, F.explode(F.expr(f"approx_top_k_estimate(merged, {int(k)})")).alias("top"))
+    return found.select(*by, F.col("top.item").alias("subreddit"), F.col("top.count").alias("est_count"))
+
+
+def top_keys_between(summaries: DataFrame, first_day: int, last_day: int, k: int = defaults.TOP_KEYS,
+                     tracked: int = 10_000) -> DataFrame:
+    """The ``k`` busiest keys from ``first_day`` to ``last_day``, from daily summaries alone."""
+    return _top_of(summaries.where(F.col("day").between(int(first_day), int(last_day))), [], k, tracked)
+
+
+def rolling_top_keys(summaries: DataFrame, days: int = 7, k: int = defaults.TOP_KEYS, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` busiest keys of each ``day`` and the ``days`` - 1 calendar days before it, for every
+    day that has a summary."""
+    later = F.transform(F.sequence(F.lit(0), F.lit(int(days) - 1)), lambda i: F.try_add("day", i * DAY_S))
+    periods = summaries.select(F.explode(later).alias("day"), "summary")
+    return _top_of(periods.join(summaries.select("day").distinct(), "day"), ["day"], k, tracked)
+
+
 def distinct_keys_per_window(accepted: DataFrame) -> DataFrame:
     """Distinct keys per window. Each task first reduces its messages to one row per window and
     key, so one pass and little data give the exact number, whatever the size of a window."""

@@ -11,6 +11,7 @@ from ratewatch.operators import baseline as B
 from ratewatch.operators import messages as M
 from ratewatch.operators import sketches as K
 from ratewatch.plans.common import comments, deliveries, history_baseline
+from ratewatch.session import new_workspace
 
 
 def numeric_parse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +24,19 @@ def approx_top_keys_by_volume(spark: SparkSession, data_dir: str, k: int = defau
     return K.top_keys_estimate(B.history_project(comments(spark, data_dir)), k)
 
 
+def add_to_summaries(comments_read: DataFrame, store: str, load: str) -> None:
+    """Add the comments of one load to the daily summaries in ``store``; a repeated load replaces itself
+    and no other summary is touched."""
+    K.daily_summaries(comments_read).write.mode("overwrite").parquet(f"{store}/load={load}")
+
+
+def rolling_top_communities(spark: SparkSession, data_dir: str, days: int = 7, k: int = defaults.TOP_KEYS) -> DataFrame:
+    """The busiest keys of every period of ``days`` days, from stored daily summaries."""
+    store = f"{new_workspace(spark, 'daily-summaries')}/summaries"
+    add_to_summaries(B.history_project(comments(spark, data_dir)), store, "export")
+    return K.rolling_top_keys(spark.read.parquet(store), days, k)
+
+
 def approx_distinct_live_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct keys per live window (exact for small windows)."""
     # Copies of a delivery repeat keys already counted, so no de-duplication is needed.

@@ -23,8 +23,6 @@ from ratewatch.operators.messages import accepted_messages
 from ratewatch.session import path_exists
 
 _HOUR_S, _HOURS = 3600, 7 * 24
-#: Tasks that share the writing of one hour; a live stream writes little else than the current one.
-_WRITERS = 8
 
 INCREMENTS = "subreddit string, window_start bigint, arrived_at timestamp, added bigint, batch_id bigint, hour int"
 
@@ -39,8 +37,8 @@ def add_increments(stream: DataFrame, table: str, checkpoint: str, window_s: int
     """Start adding the accepted messages of ``stream`` to ``table``. Keeps no state."""
     def add(batch: DataFrame, batch_id: int) -> None:
         added = batch.groupBy("subreddit", "window_start", "arrived_at").agg(F.count(F.lit(1)).alias("added"))
-        by_hour = added.withColumn("hour", hour_of(F.col("window_start"))).repartition(
-            "hour", F.pmod(F.xxhash64("subreddit"), F.lit(_WRITERS)))
+        # By ranges, a busy hour is written by many tasks and quiet ones share one.
+        by_hour = added.withColumn("hour", hour_of(F.col("window_start"))).repartitionByRange("hour", F.xxhash64("subreddit"))
         by_hour.sortWithinPartitions("hour", "window_start").write.mode("overwrite").partitionBy("hour").parquet(
             f"{table}/batch_id={int(batch_id)}")
 
