@@ -17,7 +17,11 @@ from ratewatch.session import finished_writes, new_workspace
 from ratewatch.sources import stores
 from ratewatch.sources.csv_ranges import read_csv_files
 from ratewatch.sources.csv_text import parse_csv_contents, parse_csv_files
-from ratewatch.sources.tables import read_table
+from ratewatch.sources.tables import read_table, read_table_stream
+from ratewatch.streaming.counting import read_counters
+from ratewatch.streaming.figures import BatchFigures, read_figures
+from ratewatch.streaming.published import count_published, publish_files
+from ratewatch.streaming.sinks import run_until_done
 
 FIELD_COUNT = "field_count"
 NO_ID = "no_id"
@@ -62,6 +66,22 @@ def read_uploaded_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(typed.schema).parquet(f"{out}/uploads").select(*typed.columns)
 
 
+def count_uploads_live(spark: SparkSession, data_dir: str, window_s: int = defaults.WINDOW_S,
+                       ttl_s: int = defaults.TTL_S) -> DataFrame:
+    """Publish the records of every uploaded file as messages, and count those per key and window in
+    a second stream. Logs how many were sent, skipped and counted."""
+    configure(spark)
+    ws = new_workspace(spark, "published")
+    files = read_table_stream(spark, data_dir, "upload_files")
+    with BatchFigures(spark, f"{ws}/figures") as figures:
+        figures.wait_for(run_until_done(publish_files(files, f"{ws}/messages", f"{ws}/publisher")))
+        counting = count_published(spark, f"{ws}/messages", f"{ws}/counters", f"{ws}/consumer", window_s, ttl_s)
+        figures.wait_for(run_until_done(counting))
+    totals = read_figures(spark, f"{ws}/figures").select(F.explode("figures").alias("name", "n")).groupBy("name").sum("n")
+    log.info("uploads: %s", ", ".join(f"{name}={n}" for name, n in sorted(totals.collect())))
+    return read_counters(spark, f"{ws}/counters")
+
+
 def merge_uploads(spark: SparkSession, workspace: str, uploads: DataFrame) -> DataFrame:
     """Fold usable uploaded rows into the newest baseline of ``workspace`` (at first its table
     ``baseline``); returns the new one.
