@@ -165,7 +165,7 @@ def _scan(texts: pa.Array, automaton: SuffixAutomaton) -> pa.Array:
             "n_words": n_words,
             "hit_words": [{"begin": a - first, "end": b - first} for a, b in merged],
             "hit_chars": chars,
-            "items": sorted(items),
+            "items": sorted(items, key=lambda name: (name is None, name)),
         })
     span = pa.struct([("begin", pa.int64()), ("end", pa.int64())])
     return pa.array(rows, pa.struct([
@@ -226,7 +226,8 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text: str = "text
     sorted as strings) and ``contaminated`` (hit words are at least ``coverage_percent`` of all).
 
     Case and everything but letters and digits are ignored. A null or empty text has no words
-    and is clean, as is every document when the benchmark is empty. Repeated rows, of documents
+    and is clean, as is every document when the benchmark is empty. All items without a name are one,
+    named null, which comes last. Repeated rows, of documents
     or of items, change nothing. All other columns stay; one named ``into`` is replaced."""
     scans = [_scanner(docs, block, window)(column(text)) for block in _blocks(benchmark, item, item_text, block_words)]
     hits = free_name(docs, "hits")

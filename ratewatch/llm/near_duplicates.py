@@ -1,10 +1,11 @@
-"""Near-duplicate documents: an exact Jaccard join on sets of word shingles.
+"""Near-duplicate documents: a Jaccard join on sets of word shingles, exact for every pair with a
+common MinHash key.
 
 1. Documents with equal sets become one: only the first goes on.
 2. Each set gets 40 keys of four minimum hashes. Two sets that share 75 % or more of their
    shingles have a key in common but for a chance of 3 in 10 million; sets that merely share a
    passage rarely do, however many documents hold that passage.
-3. Documents with a common key are compared with the first of them, by exact intersection, and
+3. Documents with a common key are compared with the first of them, if their sizes allow it, and
    links are put together to components. That settles large groups of copies in linear time.
 4. Where documents with a common key are still in different components, the rest is compared
    in tiles: bounded blocks of documents from one size band and the next. Each set has a hashed
@@ -118,9 +119,11 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets share ``percent`` of their union or more."""
     a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
     b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
+    size_a, size_b = F.size("set_a"), F.size("set_b")
+    near = F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * percent  # else too few can be shared
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - shared
-    return pairs.join(a, "a").join(b, "b").where(shared * 100 >= union * percent).select("a", "b")
+    alike = shared * 100 >= (size_a + size_b - shared) * percent
+    return pairs.join(a, "a").join(b, "b").where(near & alike).select("a", "b")
 
 
 def _bitmaps(bits: list[bytes]) -> np.ndarray:

@@ -6,7 +6,8 @@ would miss the targets by chance. Pivotal rounding settles two documents at a ti
 from one's expected share to the other's, in a random direction, until one of the two is taken
 a whole number of times. The other one goes on to meet the next. Expected copies stay right for
 each document and the source's total stays put throughout, so only the very last document of a
-source is a coin toss.
+source is a coin toss. What that toss adds or takes away is made up for by turning the decision on a
+few others of the source, from large to small.
 
 The meetings form a tree: documents are dealt into blocks of bounded size, each block leaves
 one document unsettled, and those meet in blocks again. A source with a third of all documents
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from ratewatch.llm.columns import column, columns_but, free_name
 
 BLOCK = 64  # documents that meet in one block, on average
+_SPARE = 8
 
 
 def count_words(text: Column) -> Column:
@@ -106,8 +108,8 @@ def _settle_block(docs: Column, seed: int) -> Column:
 
 
 def pivotal_round(docs: DataFrame, largest: int, seed: int = 0, block: int = BLOCK) -> DataFrame:
-    """``docs`` (source, key, size above 0, share between 0 and 1) with each share rounded to 0
-    or 1, so that the sum of share * size hardly changes in any source.
+    """``source``, ``key`` and ``share`` of ``docs`` (source, key, size above 0, share between 0 and 1)
+    with each share rounded to 0 or 1, so that the sum of share * size hardly changes in any source.
 
     ``largest``: documents of the largest source; it sets the number of levels of the tree."""
     settled: list[DataFrame] = []
@@ -122,8 +124,37 @@ def pivotal_round(docs: DataFrame, largest: int, seed: int = 0, block: int = BLO
         docs = met.select("source", "met.open.*")
         if blocks == 1:
             break
-    last = docs.withColumn("share", (_chance(seed, F.col("key")) < F.col("share")).cast("double"))
-    return reduce(DataFrame.unionByName, [*settled, last])
+    last = docs.withColumn("taken", (_chance(seed, F.col("key")) < F.col("share")).cast("double"))
+    done = reduce(DataFrame.unionByName, settled)
+    missing = last.select("source", (F.col("size") * (F.col("share") - F.col("taken"))).alias("missing"))
+    turned = _make_up(missing, done, seed)
+    tossed = last.select("source", "key", F.col("taken").alias("share"))
+    return done.select("source", "key", "share").unionByName(tossed).unionByName(turned).groupBy("source", "key").agg(
+        F.sum("share").alias("share"))
+
+
+def _make_up(missing: DataFrame, settled: DataFrame, seed: int) -> DataFrame:
+    """Decisions to turn so that the words ``missing`` from each source (source, missing) come to
+    about none: source, key and ``share``, 1 for a document to take after all and -1 for one to leave.
+
+    The choice is among ``2 * _SPARE`` documents of each power of two in size and each decision, so it
+    is bounded however large the source. From large to small, each is turned if that brings the total
+    nearer."""
+    doc, order = F.struct("size", "key", "share"), F.xxhash64(F.lit(seed), "key")
+    scale, slot = F.floor(F.log2("size")), F.pmod(order, F.lit(_SPARE))
+    some = settled.groupBy("source", "share", scale.alias("scale"), slot.alias("slot")).agg(
+        F.array_distinct(F.array(F.min_by(doc, order), F.max_by(doc, order))).alias("docs"))
+    choice = some.groupBy("source").agg(F.reverse(F.array_sort(F.flatten(F.collect_list("docs")))).alias("docs"))
+    paired = missing.join(choice.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+    start = F.struct(F.col("missing").alias("left"), F.slice("docs", 1, 0).alias("turned"))
+
+    def consider(at: Column, doc: Column) -> Column:
+        left = at.left - F.when(doc.share == 0, doc.size).otherwise(-doc.size)
+        return F.when(F.abs(left) < F.abs(at.left), F.struct(
+            left.alias("left"), F.concat(at.turned, F.array(doc)).alias("turned"))).otherwise(at)
+
+    turned = paired.select("source", F.explode(F.aggregate("docs", start, consider).turned).alias("doc"))
+    return turned.select("source", "doc.key", (1 - 2 * F.col("doc.share")).alias("share"))
 
 
 def mix_sources(docs: DataFrame, size: str = "size", source: str = "source", key: str = "doc_id", into: str = "mix",

@@ -74,13 +74,13 @@ def test_hosts_far_better_than_the_others_are_trusted(spark):
 @pytest.mark.parametrize("block_words", [250_000, 20])
 def test_benchmark_passages(spark, docs, block_words):
     texts = _texts()
-    items = [(1, " ".join(texts[7].split()[5:40])), (2, texts[4]), (2, texts[4]), (3, None), (4, "..."), (10, texts[8])]
+    items = [(1, " ".join(texts[7].split()[5:40])), (2, texts[4]), (2, texts[4]), (3, None), (4, "..."), (10, texts[8]), (None, texts[8])]
     pattern = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     windows = collections.defaultdict(set)
     for name, text in items:
         words = pattern.findall((text or "").lower())
         for i in range(len(words) - min(13, len(words)) + 1 if words else 0):
-            windows[tuple(words[i:i + 13])].add(str(name))
+            windows[tuple(words[i:i + 13])].add(None if name is None else str(name))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     for row in decontamination.find_benchmark_text(docs, benchmark, into="hits", block_words=block_words).collect():
         words, hit, names = pattern.findall((row.text or "").lower()), set(), set()
@@ -89,7 +89,8 @@ def test_benchmark_passages(spark, docs, block_words):
                 if found := windows.get(tuple(words[i:i + size])):
                     hit |= set(range(i, i + size))
                     names |= found
-        assert (row.hits.n_words, row.hits.n_hit, row.hits["items"]) == (len(words), len(hit), sorted(names))
+        assert (row.hits.n_words, row.hits.n_hit, row.hits["items"]) == (
+            len(words), len(hit), sorted(names, key=lambda n: (n is None, n)))
         assert row.hits.contaminated == (len(hit) > 0 and 20 * len(hit) >= len(words))
 
 
@@ -250,6 +251,35 @@ def test_mix_meets_targets(spark):
     assert all(abs(s[1] - s[2]) <= 11 and s[2] <= 2 * s[0] for s in sums.values())
 
 
+def _targets(sizes, weights=(5, 2, 1), share=1.5, most=2):
+    """Fills the sources by weight, fixing those at their limit, until no other passes its own."""
+    order = sorted(sizes, key=lambda s: (s is None, s))
+    weight, full = {s: weights[i % len(weights)] for i, s in enumerate(order)}, set()
+    while True:
+        left = share * sum(sizes.values()) - sum(most * sizes[s] for s in full)
+        open_weight = sum(weight[s] for s in order if s not in full)
+        target = {s: most * sizes[s] if s in full else left * weight[s] / open_weight for s in order}
+        over = {s for s in order if s not in full and target[s] > most * sizes[s]}
+        if not over:
+            return target
+        full |= over
+
+
+def test_mix_comes_near_its_targets_though_documents_differ_in_size(spark):
+    rng = random.Random(8)
+    rows = [(i, rng.choice([None, "a", "b", "c", "d", "e"]), int(2 ** rng.uniform(0, 12))) for i in range(1200)]
+    rows += [(2000 + i, s, 40_000) for i, s in enumerate("abcde")]
+    got = source_mix.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long").repartition(5)).collect()
+    sizes, taken = collections.Counter(), collections.Counter()
+    for r in got:
+        assert r.mix.copies in (0, 1, 2)
+        sizes[r.source] += r.size
+        taken[r.source] += r.size * r.mix.copies
+    targets = _targets(sizes)
+    assert {r.source: round(r.mix.target, 3) for r in got} == {s: round(t, 3) for s, t in targets.items()}
+    assert max(abs(taken[s] - t) for s, t in targets.items()) < 20
+
+
 def test_empty_tables(spark, docs, scratch):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
