@@ -16,6 +16,7 @@ from ratewatch.session import new_workspace
 from ratewatch.sources.tables import read_folder_stream, read_table_stream
 from ratewatch.streaming import counting as S
 from ratewatch.streaming import running_totals
+from ratewatch.streaming.figures import BatchFigures, read_figures
 from ratewatch.streaming.remembered import count_remembering, read_remembered
 from ratewatch.streaming.sinks import run_until_done
 from ratewatch.streaming.window_table import counters_at
@@ -56,13 +57,11 @@ def count_live_windows(spark: SparkSession, data_dir: str, window_s: int = defau
                        ttl_s: int = defaults.TTL_S) -> DataFrame:
     """Run the counting stream over the deliveries and return the latest counters."""
     ws = new_workspace(spark, "counters")
-    q = S.count_windows(_stream(spark, data_dir), f"{ws}/counters", f"{ws}/checkpoint", window_s, ttl_s)
-    run_until_done(q)
-    for progress in q.recentProgress:
-        metrics = progress.get("observedMetrics", {}).get(S.BATCH_METRICS)
-        if metrics:
-            log.info("batch %s: processed=%s comments_counted=%s rejected=%s", progress["batchId"],
-                     metrics["processed"], metrics["comments_counted"], metrics["rejected"])
+    with BatchFigures(spark, f"{ws}/figures") as figures:
+        q = S.count_windows(_stream(spark, data_dir), f"{ws}/counters", f"{ws}/checkpoint", window_s, ttl_s)
+        figures.wait_for(run_until_done(q))
+    for batch in read_figures(spark, f"{ws}/figures").orderBy("batch_id").toLocalIterator():
+        log.info("batch %d: %s", batch.batch_id, ", ".join(f"{name}={n}" for name, n in sorted(batch.figures.items())))
     return S.read_counters(spark, f"{ws}/counters")
 
 
@@ -93,8 +92,8 @@ def count_resent_messages(spark: SparkSession, folder: str, remember_s: int = de
 def archive_live_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message that counts, once, as a typed record that outlasts the live counters."""
     ws = new_workspace(spark, "message-archive")
-    run_until_done(S.dedupe_messages(_stream(spark, data_dir), f"{ws}/messages", f"{ws}/checkpoint"))
-    return M.archived_messages(S.read_unique_messages(spark, f"{ws}/messages"))
+    run_until_done(S.archive_messages(_stream(spark, data_dir), f"{ws}/messages", f"{ws}/checkpoint"))
+    return spark.read.schema(schemas.ARCHIVE).parquet(f"{ws}/messages")
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str, window_s: int = defaults.WINDOW_S) -> DataFrame:

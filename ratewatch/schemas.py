@@ -105,6 +105,12 @@ SNAPSHOT = StructType([
     StructField("results", ArrayType(TREND_RESULT, True), True),
 ])
 
+# Live messages kept for good.
+ARCHIVE = StructType(
+    _strings("shard_id", "sequence_number", "subreddit") + [StructField("ingested_epoch", LongType(), True)]
+    + _strings("ingested_at") + [StructField("created_utc", LongType(), True), StructField("score", LongType(), True)]
+    + _strings("author", "body"))
+
 # Rows parsed out of uploaded CSV files.
 CSV_RECORDS = StructType([
     StructField("file_id", LongType(), False),
@@ -114,5 +120,5 @@ CSV_RECORDS = StructType([
 
 __all__ = [
     "COMMENT_LOG", "DELIVERY_LOG", "UPLOAD_FILES", "REPORT_RUNS", "MESSAGES", "CANONICAL_RECORD",
-    "BASELINE", "COUNTERS", "TREND_RESULT", "SNAPSHOT", "CSV_RECORDS", "COMMENT_TEXT_COLUMNS",
+    "BASELINE", "COUNTERS", "TREND_RESULT", "SNAPSHOT", "ARCHIVE", "CSV_RECORDS", "COMMENT_TEXT_COLUMNS",
 ]

@@ -181,3 +181,13 @@ def test_state_partitions_apply_to_new_checkpoints_only(spark, scratch):
     run_until_done(S.count_windows(_stream(spark, src), f"{scratch}/t", ck, state_partitions=3))
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert sorted(n for n in os.listdir(f"{ck}/state/0") if n.isdigit()) == ["0", "1", "2"]
+
+
+def test_archive_stores_a_message_that_arrives_again_once(spark, scratch):
+    os.makedirs(f"{scratch}/src")
+    first = delivery(1, 1000, [msg("a", 600), "junk", msg("b", 600)])
+    for i, rows in enumerate([[first], [first, first, delivery(2, 1100, [msg("a", 600)], seq_start=9)]]):
+        write_batch(f"{scratch}/src", f"part-{i}.parquet", rows, 1_000_000 + i)
+        run_until_done(S.archive_messages(_stream(spark, f"{scratch}/src"), f"{scratch}/kept", f"{scratch}/ck"))
+    stored = spark.read.schema(schemas.ARCHIVE).parquet(f"{scratch}/kept").collect()
+    assert sorted((r.subreddit, r.sequence_number) for r in stored) == [("a", "0"), ("a", "9"), ("b", "2")]
