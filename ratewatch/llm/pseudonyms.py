@@ -105,13 +105,33 @@ def _refill(pattern: str, digits: str) -> str:
 
 
 def _card(p: Permutation, m: re.Match) -> str | None:
+    """The first digit stays: payment cards start with 2 to 6, so other long numbers are none."""
     digits = re.sub(r"\D", "", m[0])
-    if check_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
-        return None
-    body = p.respell("card", digits[:-1])
+    if digits[0] not in "23456" or check_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
+        return None if m[0].isdigit() else m[0]  # groups of a long number are no phone number either
+    body = digits[0] + p.respell("card", digits[1:-1])
     return _refill(m[0], body + check_digit(body))
 
 
+def _account_check(country: str, account: str) -> str:
+    """The two check digits of an IBAN."""
+    number = "".join(str(int(c, 36)) for c in account.replace(" ", "") + country)
+    return f"{98 - int(number + '00') % 97:02}"
+
+
+def _account(p: Permutation, m: re.Match) -> str:
+    """An IBAN's country stays, its account moves and gets new check digits. Words in capitals behind
+    it look like more of it, so the longest part that passes the check counts."""
+    text = m[0]
+    while len(text.replace(" ", "")) >= 15:
+        country, account = text[:2], text[4:]
+        if _account_check(country, account) == text[2:4]:
+            new = p.respell("iban", account)
+            return country + _account_check(country, new) + new + m[0][len(text):]
+        text = text.rpartition(" ")[0]
+    return m[0]
+
+
 def _date(p: Permutation, m: re.Match) -> str | None:
     """Dates with slashes are read month first, others day first, and the other way round where that
     gives no date. The latter stay among days after the 12th, so that their pseudonyms are read in
@@ -138,7 +158,8 @@ def _date(p: Permutation, m: re.Match) -> str | None:
         day = _LATE_DAYS[p.move("late date", bisect.bisect_left(_LATE_DAYS, day), len(_LATE_DAYS))]
     new = datetime.date.fromordinal(day + _FIRST_DAY)
     out = ["", "", ""]
-    for i, (value, size) in zip(order, ((new.year, 4), (new.month, 2), (new.day, 2))):
+    short = 1 if min(map(len, m[0].split(m["sep"]))) == 1 else 2  # 1/5/1980
+    for i, (value, size) in zip(order, ((new.year, 4), (new.month, short), (new.day, short))):
         out[i] = f"{value:0{size}}"
     return m["sep"].join(out)
 
@@ -195,33 +216,43 @@ _PHONE = r"""(?x) (?<!\w) (?:
     ) (?![.-]\d)
 ) (?!\w)"""
 
-#: Kind, pattern, and what gives the pseudonym (or None for a value that fails its check).
-#: Forms are replaced one after another, in this order.
+_IBAN = r"(?<!\w)[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,4})?)(?!\w)"
+_BOOK = r"(?i:\bISBN(?:-1[03])?:?\s*)\d[\d -]{8,15}[\dX](?!\w)"
+
+#: Kind, pattern, and what gives the pseudonym: None leaves the value to later forms, and the value
+#: itself keeps it from them. Of forms that overlap, the first in this order counts.
 FORMS: list[tuple[str, str, Callable]] = [
     ("email", r"(?<![\w.+-])(?P<user>[\w.+-]{1,64})(?P<host>@[\w-]+(?:\.[\w-]+)+)", _email),
     ("secret", r"(?P<label>\b(?i:token|secret|password|api[_ -]?key)\b[\"']?\s*[=:]\s*[\"']?)(?P<secret>[\w-]{16,})", _secret),
+    ("iban", _IBAN, _account),
+    ("book", _BOOK, lambda p, m: m[0]),
     ("card", r"(?<!\w)(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)", _card),
     ("phone", _PHONE, _phone),
     ("ip", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)", _address),
     ("ssn", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", _social),
-    ("date", r"(?<![\w./-])\d{4}(?P<sep>[-/.])\d{2}(?P=sep)\d{2}(?![\w/-]|\.\d)", _date),
-    ("date", r"(?<![\w./-])\d{2}(?P<sep>[-/.])\d{2}(?P=sep)\d{4}(?![\w/-]|\.\d)", _date),
+    ("date", r"(?<![\w./-])\d{4}(?P<sep>[-/.])\d{2}(?P=sep)\d{2}(?=T\d\d:|(?![\w/-]|\.\d))", _date),
+    ("date", r"(?<![\w./-])\d{1,2}(?P<sep>[-/.])\d{1,2}(?P=sep)\d{4}(?![\w/-]|\.\d)", _date),
 ]
 _COMPILED = [(kind, re.compile(pattern), pseudonym) for kind, pattern, pseudonym in FORMS]
 
 
 def replace_all(text: str, permutation: Permutation) -> tuple[str, list[str]]:
     """``text`` with pseudonyms, and the kind of each value that was replaced."""
+    settled: list[tuple[int, int, str]] = []  # begin, end and new text, in order
     found: list[str] = []
     for kind, pattern, pseudonym in _COMPILED:
-        def swap(m: re.Match) -> str:
-            new = pseudonym(permutation, m)
-            if new is None:
-                return m[0]
-            found.append(kind)
-            return new
-        text = pattern.sub(swap, text)
-    return text, found
+        for m in pattern.finditer(text):
+            i = bisect.bisect_left(settled, (m.start(),))
+            free = (i == 0 or settled[i - 1][1] <= m.start()) and (i == len(settled) or m.end() <= settled[i][0])
+            new = pseudonym(permutation, m) if free else None
+            if new is not None:
+                settled.insert(i, (m.start(), m.end(), new))
+                found += [kind] if new != m[0] else []
+    out, at = [], 0
+    for begin, end, new in settled:
+        out += [text[at:begin], new]
+        at = end
+    return "".join([*out, text[at:]]), found
 
 
 def session_key(spark: SparkSession) -> str:

@@ -186,9 +186,34 @@ def test_common_forms_are_replaced(kind, value):
     assert pseudonyms.replace_all(new, pseudonyms.Permutation(b"other key"))[1] == [kind]
 
 
+def test_cards_stay_valid_whatever_their_groups_look_like():
+    for n in range(60):  # with some keys a group starts like a phone number
+        new, found = pseudonyms.replace_all("4111 1111 1111 1111", pseudonyms.Permutation(b"%d" % n))
+        digits = new.replace(" ", "")
+        assert found == ["card"] and pseudonyms.check_digit(digits[:-1]) == digits[-1] and len(new) == 19
+
+
+def test_bank_accounts_stay_valid():
+    p = pseudonyms.Permutation(b"test key")
+    for value in ("DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19"):  # from examples
+        new, found = pseudonyms.replace_all(f"to {value} THIS WEEK, call +1 (415) 555-2671", p)
+        account = new[3:3 + len(value)]
+        assert found == ["iban", "phone"] and account != value and account[:2] == value[:2] and " THIS WEEK, call +1 (" in new
+        assert int("".join(str(int(c, 36)) for c in (account[4:] + account[:4]).replace(" ", ""))) % 97 == 1
+        assert [c == " " for c in account] == [c == " " for c in value]
+
+
+def test_short_dates_and_times():
+    p = pseudonyms.Permutation(b"test key")
+    new, found = pseudonyms.replace_all("born 1/5/1980 or 01/05/1980, seen 1980-01-05T10:00:00Z", p)
+    assert found == ["date"] * 3 and new.endswith("T10:00:00Z")
+    numbers = [int(x) for x in re.findall(r"\d+", new)]
+    assert numbers[:3] == numbers[3:6] == [numbers[7], numbers[8], numbers[6]] != [1, 5, 1980]
+
+
 def test_other_numbers_stay():
     p = pseudonyms.Permutation(b"test key")
-    for text in ("31/31/1980", "1 234 567 890", "0.123456789", "978-0-306-40615-7", "4111 1111 1111 1112", "1914-1918", "12 34 56"):
+    for text in ("ISBN 0471958697", "isbn-10: 0-471-95869-7", "DE88 3704 0044 0532 0130 00", "7536784127813050", "31/31/1980", "1 234 567 890", "0.123456789", "978-0-306-40615-7", "4111 1111 1111 1112", "1914-1918", "12 34 56"):
         assert pseudonyms.replace_all(text, p) == (text, [])
     assert pseudonyms.replace_all("+1 2024-02-29 01/02/2003 12:00", p)[1] == ["date", "date"]
     assert pseudonyms.replace_all("191.60.21.84", p)[1] == ["ip"]
