@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 import xxhash
 
 #: Bytes of text that one round of array operations takes, unless one text alone is longer.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 _BLOCK = 1 << 19  # bytes hashed at once; longer spans are hashed one by one
 
 
