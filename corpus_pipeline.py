@@ -25,8 +25,9 @@ def reject_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of each group of near copies."""
-    return near_duplicates.near_duplicates(docs).where("copies.component = doc_id").select(*docs.columns)
+    """Keeps the first document of each group of near copies. Documents without an id have no group and
+    stay, as do all rows that share the id of a first document."""
+    return near_duplicates.near_duplicates(docs).where("doc_id is null or copies.component = doc_id").select(*docs.columns)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
