@@ -10,7 +10,6 @@ from ratewatch.operators import counters as C
 from ratewatch.operators import messages as M
 from ratewatch.plans import live, serving
 from ratewatch.streaming import counter_store as K
-from ratewatch.streaming import counting as S
 from ratewatch.streaming import running_totals
 from ratewatch.streaming.sinks import run_until_done
 from tests.helpers import delivery
