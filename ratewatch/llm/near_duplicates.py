@@ -18,6 +18,7 @@ No pair that shares a key is left out, whatever the size of its group.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -137,16 +138,30 @@ def _bitmaps(bits: list[bytes]) -> np.ndarray:
 
 
 def _compare_tiles(percent: int):
-    def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("tile", "ascending")])
-        tiles = rows["tile"].to_numpy()
-        edges = [0, *(np.flatnonzero(np.diff(tiles)) + 1).tolist(), len(tiles)]
-        found = [_compare(rows.slice(i, j - i), percent) for i, j in zip(edges, edges[1:])]
-        pairs = np.unique(np.concatenate(found), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+    """A function over batches sorted by tile, which holds one tile at a time."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []  # the rows so far of the tile that comes last
+        for batch in batches:
+            found = []
+            tiles = batch["tile"].to_numpy()
+            edges = np.flatnonzero(np.diff(tiles, prepend=tiles[:1] - 1)).tolist()
+            for i, j in zip(edges, [*edges[1:], len(tiles)]):
+                if held and held[-1]["tile"][0].as_py() != tiles[i]:
+                    found.append(_compare(pa.Table.from_batches(held), percent))
+                    held = []
+                held.append(batch.slice(i, j - i))
+            if found:
+                yield _pairs(np.concatenate(found))
+        if held:
+            yield _pairs(_compare(pa.Table.from_batches(held), percent))
     return compare
 
 
+def _pairs(found: np.ndarray) -> pa.RecordBatch:
+    found = np.unique(found, axis=0)
+    return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+
 def _compare(tile: pa.Table, percent: int) -> np.ndarray:
     """Pairs of a tile, in different components, whose overlap may reach the limit."""
     ids, sizes, component, part = (tile[c].to_numpy() for c in ("id", "n_shingles", "component", "part"))
@@ -233,9 +248,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", in
         "id", F.size("shingles").cast("long").alias("n_shingles"),
         F.arrow_udf(_shingle_bits, BinaryType())("shingles").alias("bits"))
     members = unsettled.join(bitmaps, "id").withColumn("first", F.col("id") == F.col("first"))
-    shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = _tiles(members, percent).groupBy(F.pmod("tile", F.lit(shards)).alias("shard"))
-    pairs = tiles.applyInArrow(_compare_tiles(percent), "a long, b long").distinct()
+    tiles = _tiles(members, percent).repartition("tile").sortWithinPartitions("tile")
+    pairs = tiles.mapInArrow(_compare_tiles(percent), "a long, b long").distinct()
     found = _connect_more(found, _linked(pairs, sets, percent))
 
     place = originals.join(found.select(F.col("node").alias("original"), "component"), "original", "left").select(
