@@ -183,7 +183,8 @@ def _scanner(docs: DataFrame, items: list[tuple[str, str]], window: int):
     def scan(texts: pa.Array) -> pa.Array:
         return w.in_slices(texts, lambda part: _scan(part, shared.value))
 
-    return F.arrow_udf(scan, _HITS)
+    # Non-deterministic, so that a filter on the hits doesn't scan each text again.
+    return F.arrow_udf(scan, _HITS).asNondeterministic()
 
 
 def _blocks(benchmark: DataFrame, item: str, text: str, block_words: int) -> Iterator[list[tuple[str, str]]]:
