@@ -11,11 +11,13 @@ from ratewatch.operators import baseline as B
 from ratewatch.operators import counters as C
 from ratewatch.operators import messages as M
 from ratewatch.operators import reports as R
+from ratewatch.operators import surges
 from ratewatch.operators import trends as T
 from ratewatch.functions.timefmt import instant
 from ratewatch.plans.common import (
     comments, configure, deliveries, history_baseline, live_counters, live_rows, log, report_instant, stored_baseline,
 )
+from ratewatch.plans.live import count_live_windows_exactly_once
 from ratewatch.session import new_workspace
 from ratewatch.sources import stores
 from ratewatch.sources.tables import read_table, read_table_stream
@@ -209,6 +211,15 @@ def trend_drivers(spark: SparkSession, data_dir: str, window_s: int = defaults.W
     return A.trend_drivers(scored, M.authored_messages(deliveries(spark, data_dir), window_s))
 
 
+def significant_surges(spark: SparkSession, data_dir: str, min_total: int = defaults.MIN_TOTAL,
+                       window_s: int = defaults.WINDOW_S, fdr: float = 0.05) -> DataFrame:
+    """Every live count tested against its community's baseline, to tell real surges from chance.
+    Messages count once, however often they were delivered."""
+    base = stored_baseline(spark, data_dir, new_workspace(spark, "surges"))
+    counters = count_live_windows_exactly_once(spark, data_dir, window_s)
+    return surges.significant_surges(base, counters, min_total, window_s, fdr)
+
+
 def backtest_report_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each recorded report setting would have said about the comments of the live slice."""
     held_out = B.history_project(live_rows(spark, data_dir))
