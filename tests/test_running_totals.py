@@ -59,3 +59,16 @@ def test_open_windows_in_the_state_equal_the_counter_table(spark, scratch):
         run_until_done(counting.count_windows(_stream(spark, f"{scratch}/in"), f"{scratch}/t", f"{scratch}/ck"))
         found = _rows(counting.open_windows(spark, f"{scratch}/ck"))
         assert found == _rows(counting.read_counters(spark, f"{scratch}/t")) and found
+
+
+def test_values_in_the_state_do_not_grow_with_the_communities(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    names = [f"c{n}" for n in range(300)]
+    for n, at in enumerate((1000, 1100)):
+        rows = [delivery(n, at, [msg(name, start) for name in names for start in (600, 900)])]
+        write_batch(f"{scratch}/in", f"{n}.parquet", rows, 1_000_000 + n)
+    query = run_until_done(running_totals.version_counters(
+        _stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ck", forget=True))
+    assert 0 < max(p.stateOperators[0].numRowsTotal for p in query.recentProgress) <= 32
+    found = _rows(running_totals.counters_in_state(spark, f"{scratch}/ck"))
+    assert found == sorted((name, start, 2, 4700) for name in names for start in (600, 900))
